@@ -9,6 +9,7 @@ agree column for column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HEADER = T.StructType([
@@ -93,3 +94,25 @@ def read_kafka_stream(
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(*TOPIC_COLUMNS)
+
+
+def write_segments(raw: DataFrame, path: str, segments: int, files_per_segment: int = 1) -> None:
+    """Lay a topic dump out as ``segments`` files in read order, for replay as a stream.
+
+    Segment ``k`` holds the ``k``-th slice of every partition's offset range, so
+    a file stream that takes one segment per micro-batch reads each partition
+    in offset order, the way a consumer reads a topic. Segments are written one
+    after another, so their file times follow the same order.
+    """
+    bounds = raw.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
+    # One row per topic partition; adaptive execution broadcasts it once its
+    # measured size is below the broadcast threshold.
+    sliced = raw.join(bounds, ["topic", "partition"]).withColumn(
+        "_segment",
+        F.floor((F.col("offset") - F.col("_first")) * F.lit(segments)
+                / (F.col("_end") - F.col("_first"))).cast("int"),
+    )
+    for k in range(segments):
+        part = sliced.where(F.col("_segment") == k).select(*TOPIC_COLUMNS)
+        part.repartition(files_per_segment).write.mode("append").parquet(path)
