@@ -1,4 +1,4 @@
-"""Operators and plans on small inputs built here, including the reference's own test cases.
+"""Operators and plans on small inputs built here, including golden cases of the relay, word and join jobs.
 
 All keys, values and payloads below are made up for the tests.
 """
