@@ -41,8 +41,8 @@ def branches(labelled: DataFrame) -> dict[str, DataFrame]:
     return {name: labelled.where(F.col("branch") == name).drop("branch") for name in (SHORT, LONG)}
 
 
-def split_by_length(df: DataFrame, long_from: int = DEFAULT_LONG_FROM) -> dict[str, DataFrame]:
-    """Route word records to the short and long branches."""
+def branch_by_length(df: DataFrame, long_from: int = DEFAULT_LONG_FROM) -> dict[str, DataFrame]:
+    """Route word records to the named branches ``words-short`` and ``words-long``."""
     return branches(route_by_length(df, long_from))
 
 

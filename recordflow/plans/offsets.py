@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,7 @@ def commit_after_run(spark: SparkSession, folder: str, log_path: str) -> DataFra
     top = log.agg(F.max("commit_seq")).first()[0] or 0
     try:
         earlier = read_offsets_log(spark, log_path).agg(F.max("commit_seq")).first()[0] or 0
-    except Exception:  # no log written there yet
+    except AnalysisException:  # no log written there yet
         earlier = 0
     base = max(top, earlier)
     numbered = commits.withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.joins import interval_join
 from recordflow.operators.records import decode_records, map_values_suffix, rekey_by_prefix
-from recordflow.operators.words import LONG, SHORT, merge_streams, split_by_length
+from recordflow.operators.words import LONG, SHORT, merge_streams, branch_by_length
 from recordflow.plans import join as join_plan
 from recordflow.plans import person as person_plan
 from recordflow.plans import relay as relay_plan
@@ -31,7 +31,7 @@ def test_relay_copies_record(spark):
 
 def test_split_and_branch(spark):
     words = words_plan.split_text(topic(spark, [("test", S)]))
-    branches = split_by_length(words)
+    branches = branch_by_length(words)
     assert bag(branches[SHORT]) == bag([(4, "test"), (5, "oawdq"), (2, "as"), (4, "qpfq"),
                                         (3, "faf"), (5, "awioa"), (4, "wafa")])
     assert bag(branches[LONG]) == bag([(12, "wfawdawdqadf")])
@@ -39,7 +39,7 @@ def test_split_and_branch(spark):
 
 def test_short_and_long_with_a(spark):
     words = words_plan.split_text(topic(spark, [("test", S)]))
-    branches = split_by_length(words)
+    branches = branch_by_length(words)
     short_a = branches[SHORT].where(F.col("value").contains("a"))
     long_a = branches[LONG].where(F.col("value").contains("a"))
     assert bag(short_a) == bag([(5, "oawdq"), (2, "as"), (3, "faf"), (5, "awioa"), (4, "wafa")])
