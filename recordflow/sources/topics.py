@@ -8,6 +8,7 @@ agree column for column.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,7 +103,8 @@ def write_segments(raw: DataFrame, path: str, segments: int, files_per_segment:
     Segment ``k`` holds the ``k``-th slice of every partition's offset range, so
     a file stream that takes one segment per micro-batch reads each partition
     in offset order, the way a consumer reads a topic. Segments are written one
-    after another, so their file times follow the same order.
+    after another, so their file times follow the same order; the sliced table
+    is cached (spilling to disk) so the source is read once for all of them.
     """
     bounds = raw.groupBy("topic", "partition").agg(
         F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
@@ -113,6 +115,10 @@ def write_segments(raw: DataFrame, path: str, segments: int, files_per_segment:
         F.floor((F.col("offset") - F.col("_first")) * F.lit(segments)
                 / (F.col("_end") - F.col("_first"))).cast("int"),
     )
-    for k in range(segments):
-        part = sliced.where(F.col("_segment") == k).select(*TOPIC_COLUMNS)
-        part.repartition(files_per_segment).write.mode("append").parquet(path)
+    sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for k in range(segments):
+            part = sliced.where(F.col("_segment") == k).select(*TOPIC_COLUMNS)
+            part.coalesce(files_per_segment).write.mode("append").parquet(path)
+    finally:
+        sliced.unpersist()

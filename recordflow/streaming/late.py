@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,16 +50,22 @@ class LateRecordTracker:
         return json.loads(rows[0]["state"]) if rows else self._initial()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the late rows of one micro-batch (``side``, ``key``, ``value``, ``ts``, …)."""
+        """Write the late rows of one micro-batch (``side``, ``key``, ``value``, ``ts``, …).
+
+        The largest time per side is observed while the late rows are written,
+        so the batch is scanned once for both.
+        """
         spark = batch.sparkSession
         state = self._state_before(spark, batch_id)
         threshold_ms = state["watermarks"][0]
-        late = batch.where(F.unix_millis(F.col("ts")) <= F.lit(threshold_ms))
-        out.write_batch(late, self.output, LATE, batch_id)
-
-        seen = {r["side"]: r["max_ms"] for r in
-                batch.groupBy("side").agg(F.max(F.unix_millis(F.col("ts"))).alias("max_ms")).collect()}
-        max_ms = {s: _max(state["max_ms"].get(s), seen.get(s)) for s in self.sides}
+        ms = F.unix_millis(F.col("ts"))
+        seen = Observation(f"late-{batch_id}")
+        observed = batch.observe(seen, *[
+            F.max(F.when(F.col("side") == s, ms)).alias(s) for s in self.sides])
+        out.write_batch(observed.where(ms <= F.lit(threshold_ms)), self.output, LATE, batch_id)
+
+        maxima = seen.get
+        max_ms = {s: _max(state["max_ms"].get(s), maxima.get(s)) for s in self.sides}
         candidates = [0 if m is None else m - self.delay_ms for m in max_ms.values()]
         watermark = max(state["watermarks"][-1], min(candidates))
         new_state = {"max_ms": max_ms, "watermarks": state["watermarks"][1:] + [watermark]}
