@@ -68,6 +68,7 @@ def test_utf16_length_beyond_bmp(spark):
     assert _eval(spark, ["aaaaaaaa\U0001F600", "abcdefghi", ""], text.utf16_length) == [10, 9, 0]
 
 
+# Deliberately corrupted byte strings, made up for the test, plus valid ones.
 INVALID = [b"a\xff\xfeb", b"\xed\xa0\x80", b"\xe2\x82", b"\xc0\xaf", b"\xe2\x82x",
            b"\xf0\x9f\x98", b"\x80\x80", b"\xf4\x90\x80\x80", b"\xe0\x80\xaf", b"a\xff", b"", None,
            "ok ä \U0001F600".encode()]

@@ -200,3 +200,29 @@ def test_ingestion_time_pairs_records_read_together(spark, scratch):
     got = out.read_output(spark, run, jobs.PAIRS, jobs.PAIR_SCHEMA).collect()
     assert [r.value for r in got] == ["k:L-k:R"]
     assert got[0].ts > T0 + dt.timedelta(days=1)
+
+
+def test_batch_that_fails_midway_is_replayed_once(spark, scratch, monkeypatch):
+    """A micro-batch that dies after writing part of its outputs is redone without doubles."""
+    raw = topic(spark, [(f"k{i}", f"v{i}") for i in range(40)])
+    src = f"{scratch}/in"
+    write_segments(raw, src, 4)
+    run = f"{scratch}/run"
+    real_write = out.write_batch
+    failed = []
+
+    def flaky_write(df, root, name, batch_id, fmt="parquet"):
+        real_write(df, root, name, batch_id, fmt)
+        if batch_id == 1 and name == jobs.LOG and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("made-up failure after the log of batch 1 was written")
+
+    monkeypatch.setattr(out, "write_batch", flaky_write)
+    with pytest.raises(Exception):
+        out.run_to_end(jobs.start_relay(_source(spark, src), run, run + "/_ck"))
+    monkeypatch.setattr(out, "write_batch", real_write)
+    out.run_to_end(jobs.start_relay(_source(spark, src), run, run + "/_ck"))
+    got = out.read_output(spark, run, jobs.RECORDS, jobs.RECORD_SCHEMA)
+    assert failed == [1]
+    assert bag(got.drop("ts")) == bag(relay_plan.copy_records(raw).drop("ts"))
+    assert out.read_output(spark, run, jobs.LOG, jobs.LINE_SCHEMA, fmt="text").count() == 40
