@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,12 +27,20 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one output of one micro-batch, replacing an earlier attempt of the same batch."""
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet",
+                partition_by: str | None = None) -> None:
+    """Write one output of one micro-batch, replacing an earlier attempt of the same batch.
+
+    With ``partition_by`` the output holds one subfolder per value of that
+    column (for example one per branch), each readable on its own.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if fmt == "text":
-        df.write.mode("overwrite").text(batch_path(root, name, batch_id))
+        writer.text(batch_path(root, name, batch_id))
     else:
-        df.write.mode("overwrite").format(fmt).save(batch_path(root, name, batch_id))
+        writer.format(fmt).save(batch_path(root, name, batch_id))
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
@@ -48,6 +57,13 @@ def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
     return df.drop(BATCH_COLUMN)
 
 
+def read_part(spark: SparkSession, root: str, name: str, column: str, value: str,
+              schema: T.StructType) -> DataFrame:
+    """One subfolder of a partitioned output (``column=value``) over all micro-batches."""
+    full = T.StructType(schema.fields + [T.StructField(column, T.StringType())])
+    return read_output(spark, root, name, full).where(F.col(column) == value).drop(column)
+
+
 def for_each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a micro-batch handler so the batch is read once for all of its outputs."""
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -52,11 +52,11 @@ def test_words_stream_with_restarts_equals_batch(spark, scratch):
     run = f"{scratch}/run"
     _restarting(lambda: jobs.start_words(_source(spark, src), run, run + "/_ck"))
     words = words_plan.split_text(raw)
-    assert bag(out.read_output(spark, run, jobs.WORDS_ALL, jobs.WORD_SCHEMA)) == bag(words)
+    assert bag(jobs.read_words(spark, run)) == bag(words)
     assert bag(out.read_output(spark, run, jobs.WORDS_WITH_A, jobs.WORD_SCHEMA)) == bag(
         words_plan.words_with_needle(words))
-    short = out.read_output(spark, run, "words-short", jobs.WORD_SCHEMA)
-    long_ = out.read_output(spark, run, "words-long", jobs.WORD_SCHEMA)
+    short = jobs.read_words(spark, run, "words-short")
+    long_ = jobs.read_words(spark, run, "words-long")
     assert bag(short) == bag(words.where("key < 10"))
     assert bag(long_) == bag(words.where("key >= 10"))
     logs = out.read_output(spark, run, jobs.WORD_LOG, jobs.LINE_SCHEMA, fmt="text")
