@@ -97,14 +97,19 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def progress_report(query: StreamingQuery) -> dict:
-    """Rows read and rows dropped as too late over the query's recent micro-batches."""
-    report = {"batches": 0, "input_rows": 0, "rows_dropped_by_watermark": 0, "state_rows": 0}
+    """Rows read, rows dropped as too late, and observed counts over the recent micro-batches."""
+    report = {"batches": 0, "input_rows": 0, "rows_dropped_by_watermark": 0, "state_rows": 0,
+              "observed": {}}
     for p in query.recentProgress:
         report["batches"] += 1
         report["input_rows"] += int(p.numInputRows)
         for op in p.stateOperators:
             report["rows_dropped_by_watermark"] += int(op.numRowsDroppedByWatermark)
             report["state_rows"] = int(op.numRowsTotal)
+        for name, row in json.loads(p.json).get("observedMetrics", {}).items():
+            totals = report["observed"].setdefault(name, {})
+            for k, v in row.items():
+                totals[k] = totals.get(k, 0) + int(v)
     return report
 
 

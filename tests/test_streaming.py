@@ -226,3 +226,12 @@ def test_batch_that_fails_midway_is_replayed_once(spark, scratch, monkeypatch):
     assert failed == [1]
     assert bag(got.drop("ts")) == bag(relay_plan.copy_records(raw).drop("ts"))
     assert out.read_output(spark, run, jobs.LOG, jobs.LINE_SCHEMA, fmt="text").count() == 40
+
+
+def test_stream_reports_observed_counts(spark, scratch):
+    raw = topic(spark, [("k", "a"), (None, "b"), ("k", None), (None, None)])
+    src = f"{scratch}/in"
+    write_segments(raw, src, 2)
+    run = f"{scratch}/run"
+    q = out.run_to_end(jobs.start_relay(_source(spark, src), run, run + "/_ck"))
+    assert out.progress_report(q)["observed"]["relay_in"] == {"records": 4, "null_keys": 2, "null_values": 2}
