@@ -41,9 +41,15 @@ def utf16_length(col: Column) -> Column:
     """Length in UTF-16 code units, as Java's String.length() counts it.
 
     Characters beyond U+FFFF take two units, so this differs from Spark's
-    length(), which counts code points.
+    length(), which counts code points. Such a character takes 4 bytes in
+    UTF-8, 3 more than it counts as a code point; a string whose byte count
+    exceeds its code-point count by less than 3 has none, and for it (nearly
+    every word) the cheap code-point count is the answer.
     """
-    return F.shiftright(F.octet_length(F.encode(col, "UTF-16BE")), 1).cast("int")
+    chars = F.length(col)
+    return F.when(F.octet_length(col) - chars < 3, chars).otherwise(
+        F.shiftright(F.octet_length(F.encode(col, "UTF-16BE")), 1)
+    ).cast("int")
 
 
 def split_words(col: Column) -> Column:
