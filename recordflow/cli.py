@@ -49,7 +49,7 @@ def run_stream(args) -> None:
         left = _stream_source(spark, _side(args, "left"), "left_topic*.parquet")
         right = _stream_source(spark, _side(args, "right"), "right_topic*.parquet")
         q = jobs.start_join(left, right, args.output, args.checkpoint, args.window_seconds,
-                            args.late_delay_seconds, args.ingestion_time, **trig)
+                            args.late_delay_seconds, args.ingestion_time, tuple(args.hot_key or ()), **trig)
         inputs = jobs.start_join_inputs(left, right, args.output, args.checkpoint + "_inputs",
                                         args.late_delay_seconds, **trig)
         _finish(q)
@@ -135,6 +135,7 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--window-seconds", type=float, default=30)
             s.add_argument("--late-delay-seconds", type=float, default=60)
             s.add_argument("--ingestion-time", action="store_true")
+            s.add_argument("--hot-key", action="append", help="join key to salt over several tasks; repeatable")
     for job in BATCH_JOBS:
         b = sub.add_parser(job)
         b.add_argument("--tables", required=True, help="folder holding <table>.parquet")

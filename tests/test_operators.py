@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from recordflow.operators.joins import hot_keys as interval_join_hot_keys
 from recordflow.operators.joins import interval_join
 from recordflow.operators.records import decode_records, map_values_suffix, rekey_by_prefix
 from recordflow.operators.words import LONG, SHORT, merge_streams, branch_by_length
@@ -104,8 +105,9 @@ def test_join_fails_on_delimiters_only(spark):
         join_plan.prefix_join(left, right).collect()
 
 
-def test_interval_join_matches_brute_force(spark):
-    """Band join with buckets equals the all-pairs definition, on made-up times."""
+@pytest.mark.parametrize("hot", [(), ("a", "e")])
+def test_interval_join_matches_brute_force(spark, hot):
+    """Band join with buckets (and salted hot keys) equals the all-pairs definition, on made-up times."""
     import random
 
     rng = random.Random(7)
@@ -118,7 +120,8 @@ def test_interval_join_matches_brute_force(spark):
     lrows.append(("e", "edge-l", T0 + dt.timedelta(milliseconds=100_000)))
     rrows += [("e", f"edge-r{ms}", T0 + dt.timedelta(milliseconds=ms)) for ms in (69_999, 70_000, 130_000, 130_001)]
     schema = "key string, value string, ts timestamp"
-    got = bag(interval_join(spark.createDataFrame(lrows, schema), spark.createDataFrame(rrows, schema), 30))
+    got = bag(interval_join(spark.createDataFrame(lrows, schema), spark.createDataFrame(rrows, schema), 30,
+                            hot=hot, salts=4))
     want = bag([
         (lk, f"{lv}-{rv}", max(lt, rt))
         for lk, lv, lt in lrows for rk, rv, rt in rrows
@@ -161,6 +164,11 @@ PEOPLE = [
 ]
 
 
+def test_hot_keys_are_bounded(spark):
+    df = spark.createDataFrame([("hot",)] * 40 + [(f"k{i}",) for i in range(60)], "key string")
+    assert interval_join_hot_keys(df, min_share=0.3) == ["hot"]
+
+
 def test_person_classification(spark):
     raw = topic(spark, [(f"k{i}", p) for i, (p, _, _) in enumerate(PEOPLE)])
     statuses, kept, _ = person_plan.classify(raw)

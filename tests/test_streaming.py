@@ -172,16 +172,17 @@ def test_late_tracker_names_the_rows_spark_drops(spark, scratch):
     assert "rows_dropped_by_watermark" in report
 
 
-def test_join_stream_state_is_bounded(spark, scratch):
-    """Join state stays near the records of the last 2W + W, not the whole input."""
+@pytest.mark.parametrize("hot", [(), ("k1", "k2")])
+def test_join_stream_state_is_bounded(spark, scratch, hot):
+    """Join state stays near the records of the last 2W + W, not the whole input; salting keeps the pairs."""
     recs_l = [("x", f"k{i % 5}:L{i}", i * 10_000) for i in range(300)]
     recs_r = [("x", f"k{i % 5}:R{i}", i * 10_000 + 3_000) for i in range(300)]
     write_segments(topic(spark, recs_l, "left"), f"{scratch}/left", 10)
     write_segments(topic(spark, recs_r, "right"), f"{scratch}/right", 10)
     run = f"{scratch}/run"
     q = out.run_to_end(jobs.start_join(_source(spark, f"{scratch}/left"), _source(spark, f"{scratch}/right"),
-                                       run, run + "/_ck"))
-    assert max(int(op.numRowsTotal) for p in q.recentProgress for op in p.stateOperators) < 200
+                                       run, run + "/_ck", hot=hot))
+    assert max(int(op.numRowsTotal) for p in q.recentProgress for op in p.stateOperators) < 200 + 100 * len(hot)
     got = out.read_output(spark, run, jobs.PAIRS, jobs.PAIR_SCHEMA)
     want = [(f"k{i % 5}", f"k{i % 5}:L{i}-k{j % 5}:R{j}")
             for i in range(300) for j in range(300)
