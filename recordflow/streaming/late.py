@@ -10,8 +10,9 @@ it at 0), the global watermark is the smallest candidate, and it never moves
 back. Late rows of a micro-batch are judged against the watermark in force
 when the previous micro-batch ran.
 
-The only state is two timestamps per micro-batch; it is kept next to the
-output (``_watermarks/batch_id=n``) so a restarted query picks it up.
+The only state is two timestamps per micro-batch; it is written with the
+micro-batch's outputs (``_watermarks``) so a restarted query picks it up from
+the last committed micro-batch.
 """
 
 from __future__ import annotations
@@ -49,20 +50,21 @@ class LateRecordTracker:
             F.col("batch") == batch_id - 1).collect()
         return json.loads(rows[0]["state"]) if rows else self._initial()
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, attempt: out.BatchAttempt) -> None:
         """Write the late rows of one micro-batch (``side``, ``key``, ``value``, ``ts``, …).
 
         The largest time per side is observed while the late rows are written,
         so the batch is scanned once for both.
         """
         spark = batch.sparkSession
+        batch_id = attempt.batch_id
         state = self._state_before(spark, batch_id)
         threshold_ms = state["watermarks"][0]
         ms = F.unix_millis(F.col("ts"))
         seen = Observation(f"late-{batch_id}")
         observed = batch.observe(seen, *[
             F.max(F.when(F.col("side") == s, ms)).alias(s) for s in self.sides])
-        out.write_batch(observed.where(ms <= F.lit(threshold_ms)), self.output, LATE, batch_id)
+        attempt.write(observed.where(ms <= F.lit(threshold_ms)), LATE)
 
         maxima = seen.get
         max_ms = {s: _max(state["max_ms"].get(s), maxima.get(s)) for s in self.sides}
@@ -70,8 +72,7 @@ class LateRecordTracker:
         watermark = max(state["watermarks"][-1], min(candidates))
         new_state = {"max_ms": max_ms, "watermarks": state["watermarks"][1:] + [watermark]}
         self._cache = {batch_id: new_state}
-        spark.createDataFrame([(batch_id, json.dumps(new_state))], _STATE_SCHEMA).write.mode(
-            "overwrite").parquet(out.batch_path(self.output, STATE, batch_id))
+        attempt.write(spark.createDataFrame([(batch_id, json.dumps(new_state))], _STATE_SCHEMA), STATE)
 
 
 _STATE_SCHEMA = T.StructType([

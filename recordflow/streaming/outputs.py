@@ -1,17 +1,21 @@
 """Exactly-once outputs for streaming jobs, and running a query to the end.
 
 A job that delivers several outputs from one micro-batch (records, branches,
-log lines) writes them from ``foreachBatch``. Spark re-runs a micro-batch
-after a failure with the same input (its offsets are logged before it runs),
-so each output of batch ``n`` goes to its own folder ``<output>/batch_id=n``,
-written in overwrite mode: a replayed batch replaces its own earlier attempt
-and never adds a second copy. The output folder, read back, holds every batch
-once.
+log lines) writes them from ``foreachBatch``. Spark re-runs a micro-batch after
+a failure with the same input (its offsets are logged before it runs), so a
+micro-batch may be attempted more than once. Each attempt writes its outputs
+into folders of its own, ``<output>/<name>/batch_id=n/attempt=<id>``, and only
+when all of them are written does it append one row to the commit log
+``<output>/_committed``. Readers take, per stream and micro-batch, the last
+committed attempt, so an output read back holds every micro-batch exactly
+once. Nothing is ever overwritten or deleted: an unfinished attempt stays where
+it is and is simply never read.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,58 +24,108 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-BATCH_COLUMN = "batch_id"
-
-
-def batch_path(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/{BATCH_COLUMN}={batch_id}"
+from recordflow.operators.sizing import broadcast_if_small
 
-
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "parquet",
-                partition_by: str | None = None) -> None:
-    """Write one output of one micro-batch, replacing an earlier attempt of the same batch.
-
-    With ``partition_by`` the output holds one subfolder per value of that
-    column (for example one per branch), each readable on its own.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    if fmt == "text":
-        writer.text(batch_path(root, name, batch_id))
-    else:
-        writer.format(fmt).save(batch_path(root, name, batch_id))
+BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMITS = "_committed"
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField(BATCH_COLUMN, T.LongType()),
+    T.StructField(ATTEMPT_COLUMN, T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+class BatchAttempt:
+    """One attempt at writing the outputs of one micro-batch of one stream."""
+
+    def __init__(self, spark: SparkSession, root: str, stream: str, batch_id: int):
+        self.spark = spark
+        self.root = root
+        self.stream = stream
+        self.batch_id = batch_id
+        self.attempt = uuid.uuid4().hex
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}/{BATCH_COLUMN}={self.batch_id}/{ATTEMPT_COLUMN}={self.attempt}"
+
+    def write(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+        """Write one output of this attempt into its own new folder.
+
+        With ``partition_by`` the output holds one subfolder per value of that
+        column (for example one per branch), each readable on its own.
+        """
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        if fmt == "text":
+            writer.text(self.path(name))
+        else:
+            writer.format(fmt).save(self.path(name))
+
+    def commit(self) -> None:
+        """Record that every output of this attempt is complete."""
+        row = [(self.stream, self.batch_id, self.attempt)]
+        (self.spark.createDataFrame(row, "stream string, batch_id long, attempt string")
+         .withColumn("committed_at", F.current_timestamp())
+         .write.mode("append").parquet(f"{self.root}/{COMMITS}"))
+
+
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt that counts for each (stream, micro-batch): the last one committed."""
+    try:
+        log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
+    except AnalysisException:
+        return spark.createDataFrame([], _COMMIT_SCHEMA).select(ATTEMPT_COLUMN)
+    return (log.groupBy("stream", BATCH_COLUMN)
+            .agg(F.max_by(ATTEMPT_COLUMN, "committed_at").alias(ATTEMPT_COLUMN))
+            .select(ATTEMPT_COLUMN))
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
                 fmt: str = "parquet") -> DataFrame:
-    """All micro-batches of one output, without the batch folder column.
+    """All committed micro-batches of one output, without the folder columns.
 
-    An output no micro-batch has written yet reads as empty.
+    An output no micro-batch has committed yet reads as empty. The commit log
+    has one row per micro-batch attempt; it is broadcast when a count proves
+    it small.
     """
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType()),
+                                         T.StructField(ATTEMPT_COLUMN, T.StringType())])
     try:
         df = spark.read.schema(full).format(fmt).load(f"{root}/{name}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COLUMN)
+    counted = broadcast_if_small(committed_attempts(spark, root))
+    return df.join(counted, ATTEMPT_COLUMN, "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def read_part(spark: SparkSession, root: str, name: str, column: str, value: str,
               schema: T.StructType) -> DataFrame:
-    """One subfolder of a partitioned output (``column=value``) over all micro-batches."""
+    """One subfolder of a partitioned output (``column=value``) over all committed micro-batches."""
     full = T.StructType(schema.fields + [T.StructField(column, T.StringType())])
     return read_output(spark, root, name, full).where(F.col(column) == value).drop(column)
 
 
-def for_each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a micro-batch handler so the batch is read once for all of its outputs."""
+def for_each_batch(root: str, stream: str, handler: Callable[[DataFrame, BatchAttempt], None],
+                   cache: bool = True) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: one attempt per call, committed after the handler.
+
+    With ``cache`` the batch is kept while the handler writes several outputs
+    from it, so the source is read once.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        attempt = BatchAttempt(batch.sparkSession, root, stream, batch_id)
+        if cache:
+            batch.persist()
         try:
-            handler(batch, batch_id)
+            handler(batch, attempt)
         finally:
-            batch.unpersist()
+            if cache:
+                batch.unpersist()
+        attempt.commit()
     return run
 
 
@@ -114,5 +168,5 @@ def progress_report(query: StreamingQuery) -> dict:
 
 
 def write_report(spark: SparkSession, report: dict, path: str) -> None:
-    """Save a small JSON report (one row) next to a job's outputs."""
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("overwrite").text(path)
+    """Save a small JSON report (one row) in a new folder next to a job's outputs."""
+    spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("errorifexists").text(path)

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from recordflow.operators import offsets as ops
+from recordflow.operators.sizing import broadcast_if_small
 from recordflow.sources.offsets import OFFSETS_SCHEMA
 from recordflow.sources.topics import TOPIC_SCHEMA
 from tests.helpers import bag
@@ -75,8 +76,8 @@ def test_consumer_positions_match_brute_force(spark):
 
 def test_broadcast_only_below_the_bound(spark):
     small = spark.range(10)
-    assert ops.broadcast_if_small(small, max_rows=10) is not small
-    assert ops.broadcast_if_small(small, max_rows=9) is small
+    assert broadcast_if_small(small, max_rows=10) is not small
+    assert broadcast_if_small(small, max_rows=9) is small
 
 
 def test_commit_after_run_appends_to_the_log(spark, data_dir, scratch):

@@ -209,19 +209,19 @@ def test_batch_that_fails_midway_is_replayed_once(spark, scratch, monkeypatch):
     src = f"{scratch}/in"
     write_segments(raw, src, 4)
     run = f"{scratch}/run"
-    real_write = out.write_batch
+    real_write = out.BatchAttempt.write
     failed = []
 
-    def flaky_write(df, root, name, batch_id, fmt="parquet"):
-        real_write(df, root, name, batch_id, fmt)
-        if batch_id == 1 and name == jobs.LOG and not failed:
-            failed.append(batch_id)
+    def flaky_write(self, df, name, fmt="parquet", partition_by=None):
+        real_write(self, df, name, fmt, partition_by)
+        if self.batch_id == 1 and name == jobs.LOG and not failed:
+            failed.append(self.batch_id)
             raise RuntimeError("made-up failure after the log of batch 1 was written")
 
-    monkeypatch.setattr(out, "write_batch", flaky_write)
+    monkeypatch.setattr(out.BatchAttempt, "write", flaky_write)
     with pytest.raises(Exception):
         out.run_to_end(jobs.start_relay(_source(spark, src), run, run + "/_ck"))
-    monkeypatch.setattr(out, "write_batch", real_write)
+    monkeypatch.setattr(out.BatchAttempt, "write", real_write)
     out.run_to_end(jobs.start_relay(_source(spark, src), run, run + "/_ck"))
     got = out.read_output(spark, run, jobs.RECORDS, jobs.RECORD_SCHEMA)
     assert failed == [1]
