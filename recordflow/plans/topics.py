@@ -25,9 +25,13 @@ def decode_text_topic(raw: DataFrame) -> DataFrame:
 def invalid_fields(raw: DataFrame) -> DataFrame:
     """One row per key or value whose bytes are not valid UTF-8, with the repaired text.
 
-    The two fields are unpivoted with ``stack`` in one pass over the records.
+    Records whose key and value are both valid (nearly all) are dropped first;
+    only the rest are unpivoted into one row per field with ``stack``.
     """
-    pairs = raw.select(
+    def bad(c: str):
+        return F.col(c).isNotNull() & ~is_valid_utf8(F.col(c))
+
+    pairs = raw.where(bad("key") | bad("value")).select(
         "topic", "partition", "offset",
         F.expr("stack(2, 'key', key, 'value', value) AS (field, raw)"),
     )
