@@ -105,6 +105,8 @@ def write_segments(raw: DataFrame, path: str, segments: int, files_per_segment:
     in offset order, the way a consumer reads a topic. Segments are written one
     after another, so their file times follow the same order; the sliced table
     is cached (spilling to disk) so the source is read once for all of them.
+    Meant for replays and tests: each segment is written by ``files_per_segment``
+    tasks, so raise it for large topics.
     """
     bounds = raw.groupBy("topic", "partition").agg(
         F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
