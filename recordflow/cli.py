@@ -50,10 +50,7 @@ def run_stream(args) -> None:
         right = _stream_source(spark, _side(args, "right"), "right_topic*.parquet")
         q = jobs.start_join(left, right, args.output, args.checkpoint, args.window_seconds,
                             args.late_delay_seconds, args.ingestion_time, tuple(args.hot_key or ()), **trig)
-        inputs = jobs.start_join_inputs(left, right, args.output, args.checkpoint + "_inputs",
-                                        args.late_delay_seconds, **trig)
         _finish(q)
-        _finish(inputs)
         return
     starters = {
         "relay": (jobs.start_relay, "relay_topic*.parquet"),

@@ -2,8 +2,9 @@
 
 Spark drops a join input row whose event time is at or below the watermark
 and only counts it (``numRowsDroppedByWatermark``). This tracker names the
-rows. It sees the same micro-batches as the join when it reads the same
-sources with the same trigger options, and follows Spark's rule for the
+rows. It runs inside the join's own query (the join's output is united with
+its re-keyed inputs, see ``recordflow.streaming.jobs.start_join``), so it sees
+exactly the join's micro-batches, and it follows Spark's rule for the
 watermark: after each micro-batch, each input's candidate is the largest event
 time it has read so far minus the delay (an input that has read nothing holds
 it at 0), the global watermark is the smallest candidate, and it never moves

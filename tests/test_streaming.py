@@ -140,6 +140,8 @@ def test_join_too_late_and_idle_side(spark, scratch):
     pairs, dropped = _join_steps(spark, scratch, steps, 60)
     assert pairs.count() == 0
     assert dropped == 1
+    late = out.read_output(spark, f"{scratch}/run", jobs.LATE, jobs.LATE_SCHEMA)
+    assert [(r.side, r.value) for r in late.collect()] == [("right", "k:R")]
 
 
 def test_join_idle_side_holds_watermark(spark, scratch):
@@ -164,7 +166,6 @@ def test_late_tracker_names_the_rows_spark_drops(spark, scratch):
     right = _source(spark, f"{scratch}/right")
     run = f"{scratch}/run"
     joined = out.run_to_end(jobs.start_join(left, right, run, run + "/_ck"))
-    out.run_to_end(jobs.start_join_inputs(left, right, run, run + "/_ck_inputs"))
     late = out.read_output(spark, run, jobs.LATE, jobs.LATE_SCHEMA)
     assert [(r.side, r.value) for r in late.collect()] == [("right", "k:R")]
     assert out.progress_report(joined)["rows_dropped_by_watermark"] == 1
