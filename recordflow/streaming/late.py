@@ -51,23 +51,27 @@ class LateRecordTracker:
             F.col("batch") == batch_id - 1).collect()
         return json.loads(rows[0]["state"]) if rows else self._initial()
 
-    def handle(self, batch: DataFrame, attempt: out.BatchAttempt) -> None:
+    def handle(self, batch: DataFrame, attempt: out.BatchAttempt, empty: bool = False) -> None:
         """Write the late rows of one micro-batch (``side``, ``key``, ``value``, ``ts``, …).
 
         The largest time per side is observed while the late rows are written,
-        so the batch is scanned once for both.
+        so the batch is scanned once for both. A micro-batch known to be
+        ``empty`` only moves the watermark history on.
         """
         spark = batch.sparkSession
         batch_id = attempt.batch_id
         state = self._state_before(spark, batch_id)
-        threshold_ms = state["watermarks"][0]
-        ms = F.unix_millis(F.col("ts"))
-        seen = Observation(f"late-{batch_id}")
-        observed = batch.observe(seen, *[
-            F.max(F.when(F.col("side") == s, ms)).alias(s) for s in self.sides])
-        attempt.write(observed.where(ms <= F.lit(threshold_ms)), LATE)
-
-        maxima = seen.get
+        if empty:
+            maxima = {}
+        else:
+            threshold_ms = state["watermarks"][0]
+            ms = F.unix_millis(F.col("ts"))
+            seen = Observation(f"late-{batch_id}")
+            observed = batch.observe(seen, *[
+                F.max(F.when(F.col("side") == s, ms)).alias(s) for s in self.sides])
+            attempt.write(observed.where(ms <= F.lit(threshold_ms)), LATE)
+            maxima = seen.get
+
         max_ms = {s: _max(state["max_ms"].get(s), maxima.get(s)) for s in self.sides}
         candidates = [0 if m is None else m - self.delay_ms for m in max_ms.values()]
         watermark = max(state["watermarks"][-1], min(candidates))
