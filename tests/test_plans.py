@@ -60,3 +60,17 @@ def test_filters_reach_the_scan(spark, folder):
     p = plan(df)
     assert "PushedFilters: [IsNotNull(value)]" in p
     assert "ReadSchema: struct<value:binary>" in p
+
+
+def test_join_at_scale_shuffles_on_key_and_bucket(spark, folder):
+    """With broadcasting off, as for large inputs, both sides are hash-partitioned on (key, bucket)."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(join.prefix_window_join(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in p
+    assert "hashpartitioning(l_key" in p and "l_bucket" in p
+    assert "hashpartitioning(r_key" in p and "r_bucket" in p
+    assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
