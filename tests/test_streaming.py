@@ -237,3 +237,23 @@ def test_stream_reports_observed_counts(spark, scratch):
     run = f"{scratch}/run"
     q = out.run_to_end(jobs.start_relay(_source(spark, src), run, run + "/_ck"))
     assert out.progress_report(q)["observed"]["relay_in"] == {"records": 4, "null_keys": 2, "null_values": 2}
+
+
+def test_segments_keep_every_row_in_offset_order(spark, data_dir, scratch):
+    from recordflow.sources.topics import read_topic, read_topic_table
+
+    raw = read_topic_table(spark, os.path.join(data_dir, "odd"), "left_topic")
+    write_segments(raw, f"{scratch}/seg", 5)
+    segs = read_topic(spark, f"{scratch}/seg").withColumn("file", F.col("_metadata.file_path"))
+    assert bag(segs.drop("file")) == bag(raw)
+    # every file holds a contiguous slice of each partition's offsets, in file order
+    files = sorted({r.file for r in segs.select("file").distinct().collect()},
+                   key=lambda f: os.path.getmtime(f.replace("file:", "")))
+    order = {f: i for i, f in enumerate(files)}
+    per = segs.groupBy("partition", "file").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    by_partition = {}
+    for r in per:
+        by_partition.setdefault(r.partition, []).append((order[r.file], r.lo, r.hi))
+    for spans in by_partition.values():
+        spans.sort()
+        assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
