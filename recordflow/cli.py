@@ -59,7 +59,8 @@ def run_stream(args) -> None:
         "person": (jobs.start_person, "person_topic*.parquet"),
     }
     start, glob_default = starters[args.job]
-    _finish(start(_stream_source(spark, args, glob_default), args.output, args.checkpoint, **trig))
+    extra = {"quarantine": True} if getattr(args, "quarantine", False) else {}
+    _finish(start(_stream_source(spark, args, glob_default), args.output, args.checkpoint, **extra, **trig))
 
 
 def _side(args, side: str):
@@ -124,6 +125,9 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--trigger", help="processing-time trigger, e.g. '10 seconds'; default: run until idle")
         s.add_argument("--state-partitions", type=int,
                        help="shuffle and state partitions; fixed by the first run of a checkpoint")
+        if job == "person":
+            s.add_argument("--quarantine", action="store_true",
+                           help="route undecodable payloads to a quarantine output instead of stopping")
         if job == "join":
             s.add_argument("--left-glob")
             s.add_argument("--right-glob")

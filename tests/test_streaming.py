@@ -91,6 +91,19 @@ def test_person_stream_stops_at_undecodable_payload(spark, scratch):
     assert sum(written.values()) == sum(full.values())
 
 
+def test_person_stream_quarantines_when_asked(spark, scratch):
+    good = [(f"k{i}", f'{{"name":"n{i}","experience":{i}}}') for i in range(6)]
+    raw = topic(spark, good + [("bad", "[1]"), ("gone", None)])
+    src = f"{scratch}/in"
+    write_segments(raw, src, 2)
+    run = f"{scratch}/run"
+    out.run_to_end(jobs.start_person(_source(spark, src), run, run + "/_ck", quarantine=True))
+    people = out.read_output(spark, run, jobs.PEOPLE, jobs.PERSON_SCHEMA)
+    assert bag(people) == bag(person_plan.people_lenient(raw))
+    bad = out.read_output(spark, run, jobs.QUARANTINE, person_plan.classify(raw)[2].schema)
+    assert [r.key for r in bad.collect()] == ["bad"]
+
+
 def _write_step(spark, folder, side, records):
     rows = [(key, value, ms) for key, value, ms in records]
     topic(spark, rows, side).coalesce(1).write.mode("append").parquet(f"{folder}/{side}")
