@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from tokenizers.normalizers import NFC, Lowercase
 
 SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
@@ -82,6 +83,7 @@ class Vocabulary:
         # A pair's key is left << 32 | right; its value is rank << 32 | merged id, so the least comes first.
         self.merges = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b]
                        for rank, (a, b) in enumerate(data["model"]["merges"])}
+        self.memory: dict[str, list[int]] = {}  # merged words, for all tasks of a worker
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: the pair of lowest rank is merged, leftmost first, until none is left."""
@@ -144,7 +146,9 @@ class Words:
         mixed = (points + np.uint64(0x9E3779B9)) * np.uint64(0xD6E8FEB86659FD93)
         np.cumsum((mixed ^ (mixed >> np.uint64(32))) * up[:len(points)], out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * down[starts]
-        _, first, self.which = np.unique(hashes, return_index=True, return_inverse=True)
+        self.which, different = pd.factorize(hashes)
+        first = np.zeros(len(different), np.int64)
+        first[self.which[::-1]] = np.arange(len(hashes))[::-1]
         self.points, self.starts, self.ends = points, starts[first], ends[first]
         limits = np.flatnonzero(points == 10)
         self.bounds = np.concatenate([[0], np.searchsorted(starts, limits)])
@@ -195,11 +199,11 @@ class Encoder:
     """Encodes texts; ``lookup`` may resolve words from a lexicon before the rest are merged.
 
     ``lookup`` gets the ``Words`` and returns (known, counts, ids): which words it knows, how many
-    ids each has, and their ids in a row. Merged words are remembered, up to ``remembered`` of them.
+    ids each has, and their ids in a row. The vocabulary remembers up to ``remembered`` merged words.
     """
 
-    def __init__(self, vocab: Vocabulary, lookup: Callable | None = None, remembered: int = 300_000):
-        self.vocab, self.lookup, self.remembered, self.memory = vocab, lookup, remembered, {}
+    def __init__(self, vocab: Vocabulary, lookup: Callable | None = None, remembered: int = 500_000):
+        self.vocab, self.lookup, self.remembered, self.memory = vocab, lookup, remembered, vocab.memory
         self.numbers = list(vocab.special.values())
 
     def resolve(self, word: str) -> list[int]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -122,15 +123,24 @@ def word_counts(docs: DataFrame, content: str, text_column: str = "text") -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special = vocabulary(shared.value).special
+        special, counts = vocabulary(shared.value).special, Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
         for batch in batches:
             for texts in slices([t or "" for t in batch.column(0).to_pylist()]):
                 words = Words(texts, special)
-                short = np.flatnonzero((words.ends - words.starts <= LONGEST_WORD)
-                                       & ((words.points[words.starts] < FIRST_SPECIAL) | (words.points[words.starts] >= 0xE000)))
-                counts = np.bincount(words.which, minlength=len(words.starts))[short]
-                strings = [words.text[a:b] for a, b in zip(words.starts[short].tolist(), words.ends[short].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(strings, pa.string()), pa.array(counts, pa.int64())], ["word", "n"])
+                marks = words.points[words.starts]
+                ordinary = (words.ends - words.starts <= LONGEST_WORD) & ((marks < FIRST_SPECIAL) | (marks >= 0xE000))
+                often = np.bincount(words.which, minlength=len(marks))
+                for first, end, n in zip(words.starts[ordinary].tolist(), words.ends[ordinary].tolist(), often[ordinary].tolist()):
+                    counts[words.text[first:end]] += n
+                if len(counts) > 500_000:
+                    yield counted()
+                    counts.clear()
+        yield counted()
 
     return docs.select(text_column).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
