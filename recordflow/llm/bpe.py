@@ -16,12 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from tokenizers.normalizers import NFC, Lowercase
 
 SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
 #: Special tokens are held as code points that valid text cannot have.
 FIRST_SPECIAL = 0xD800
-SLICE = 1 << 20
+SLICE = 1 << 19
 #: Suffixes that stay with an apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 BASE = 0x2545F4914F6CDD1D
@@ -183,16 +184,17 @@ def normalised(text: str, special: dict[str, int]) -> str:
     return text.replace("\n", " ").lower()
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``SLICE`` characters together; a longer text comes alone."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
+def slices(column: pa.Array) -> Iterator[list[str]]:
+    """Consecutive texts of about ``SLICE`` characters together, nulls as empty; a longer one ends its slice."""
+    texts, size = [], 0
+    for text in column:
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
         if size >= SLICE:
-            yield texts[start:i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
 
 
 class Encoder:
@@ -202,7 +204,7 @@ class Encoder:
     ids each has, and their ids in a row. The vocabulary remembers up to ``remembered`` merged words.
     """
 
-    def __init__(self, vocab: Vocabulary, lookup: Callable | None = None, remembered: int = 500_000):
+    def __init__(self, vocab: Vocabulary, lookup: Callable | None = None, remembered: int = 200_000):
         self.vocab, self.lookup, self.remembered, self.memory = vocab, lookup, remembered, vocab.memory
         self.numbers = list(vocab.special.values())
 

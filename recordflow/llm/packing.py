@@ -136,11 +136,10 @@ def pack_documents(docs: DataFrame, content: str, limits: Limits = Limits(), id_
         for batch in batches:
             kinds = [batch.schema.types[0], *[pa.int64()] * 6, pa.binary()]
             keys, done = batch.column(0).to_pylist(), 0
-            prompts = [t or "" for t in batch.column(2).to_pylist()] if prompt_column else None
-            for texts in slices([t or "" for t in batch.column(1).to_pylist()]):
+            for texts in slices(batch.column(1)):
                 pieces = []
                 ids, ends = encoder.encode(texts)
-                before = encoder.encode(prompts[done:done + len(texts)]) if prompts else None
+                before = encoder.encode([t.as_py() or "" for t in batch.column(2).slice(done, len(texts))]) if prompt_column else None
                 for i in range(len(texts)):
                     prompt = before[0][before[1][i]:before[1][i + 1]] if before else ids[:0]
                     own = np.concatenate([prompt, ids[ends[i]:ends[i + 1]], [SEPARATOR]]).astype("<u4")

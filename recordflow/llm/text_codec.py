@@ -130,14 +130,14 @@ def word_counts(docs: DataFrame, content: str, text_column: str = "text") -> Dat
             return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
         for batch in batches:
-            for texts in slices([t or "" for t in batch.column(0).to_pylist()]):
+            for texts in slices(batch.column(0)):
                 words = Words(texts, special)
                 marks = words.points[words.starts]
                 ordinary = (words.ends - words.starts <= LONGEST_WORD) & ((marks < FIRST_SPECIAL) | (marks >= 0xE000))
                 often = np.bincount(words.which, minlength=len(marks))
                 for first, end, n in zip(words.starts[ordinary].tolist(), words.ends[ordinary].tolist(), often[ordinary].tolist()):
                     counts[words.text[first:end]] += n
-                if len(counts) > 500_000:
+                if len(counts) > 200_000:
                     yield counted()
                     counts.clear()
         yield counted()
@@ -172,7 +172,7 @@ def encode_texts(docs: DataFrame, content: str, lexicon: str, id_column: str = "
         encoder = Encoder(vocabulary(shared.value), mapped_lexicon(lexicon))
         for batch in batches:
             row = 0
-            for texts in slices([t or "" for t in batch.column(1).to_pylist()]):
+            for texts in slices(batch.column(1)):
                 ids, ends = encoder.encode(texts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))], [id_column, "token_ids"])
