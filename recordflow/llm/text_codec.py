@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recordflow.llm.bpe import FIRST_SPECIAL, Encoder, Vocabulary, Words, slices, vocabulary
-from recordflow.llm.frames import read_table
+from recordflow.llm.frames import read_table, saved
 
 VOCABULARY = "word_bpe_49k.json"
-LEXICON_WORDS = 50_000
+LEXICON_WORDS = 100_000
 LONGEST_WORD = 32
 #: A transition's key is its state and, below it, its code point.
 POINT_BITS = 21
@@ -146,12 +146,20 @@ def word_counts(docs: DataFrame, content: str, text_column: str = "text") -> Dat
 
 
 def ship_lexicon(docs: DataFrame, content: str, size: int = LEXICON_WORDS, text_column: str = "text") -> str:
-    """Compile the ``size`` most frequent words and send them to the executors; returns the file's name.
+    """Compile the most frequent words and send them to the executors; returns the file's name.
 
-    The driver gets ``size`` words, however large the corpus is.
+    A word enters if it occurs 2 ** k times or more, with the smallest k that leaves at most ``size``
+    words. The driver only gets a count for each k and these words, however large the corpus is.
     """
     vocab = vocabulary(content)
-    top = word_counts(docs, content, text_column).orderBy(F.desc("n"), "word").limit(size).collect()
+    counts = saved(word_counts(docs, content, text_column).withColumn("k", F.floor(F.log2("n")).cast("int")))
+    least, words = 64, 0
+    for k, n in sorted(((row["k"], row["n"]) for row in counts.groupBy("k").agg(F.count("*").alias("n")).collect()), reverse=True):
+        words += n
+        if words > size:
+            break
+        least = k
+    top = counts.where(F.col("k") >= least).select("word").collect()
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     np.save(path, compile_lexicon({row["word"]: vocab.merge(row["word"]) for row in top}))
