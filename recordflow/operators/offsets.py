@@ -83,9 +83,11 @@ def records_to_resume(log: DataFrame, records: DataFrame) -> DataFrame:
     A partition without a commit, or whose latest commit is null, is read from
     the start. Each record appears once per group that still has to read it.
     """
-    subs = broadcast_if_small(subscriptions(log))
-    latest = broadcast_if_small(latest_commits(log).where(F.col("committed_offset").isNotNull()))
-    pairs = records.join(subs, "topic").join(latest, _PART, "left")
-    return pairs.where(
-        F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    )
+    present = records.select("topic", "partition").distinct()
+    starts = present.join(subscriptions(log), "topic").join(latest_commits(log), _PART, "left")
+    # One row for each partition, with its groups' start offsets, meets the records in a single join.
+    groups = starts.groupBy("topic", "partition").agg(
+        F.collect_list(F.struct("group_id", F.col("committed_offset").alias("start"))).alias("groups"))
+    pending = F.filter("groups", lambda g: g["start"].isNull() | (F.col("offset") >= g["start"]))
+    return records.join(groups, ["topic", "partition"]).select(
+        *records.columns, F.explode(pending).alias("reader")).select("reader.group_id", *records.columns)

@@ -73,8 +73,11 @@ def prefix_key(value: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
 
 
 def rekey_by_prefix(df: DataFrame, delimiter: str = DEFAULT_DELIMITER) -> DataFrame:
-    """New key: the value's text before the first delimiter; the value stays whole."""
-    return df.withColumn("key", prefix_key(F.col("value"), delimiter))
+    """New key: the value's text before the first delimiter; the value stays whole.
+
+    The failure on a value of delimiters only is a filter, so it holds whatever columns are read.
+    """
+    return df.where(prefix_key(F.col("value"), delimiter).isNotNull() | F.col("value").isNull()).withColumn("key", prefix_key(F.col("value"), delimiter))
 
 
 def time_record(df: DataFrame, column: str = "timestamp") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import offsets as ops
+from recordflow.streaming.outputs import nothing_there
 from recordflow.sources.offsets import OFFSETS_TABLE, append_commits, read_offsets_log
 from recordflow.sources.topics import ALL_TOPIC_TABLES, read_topic_table, table_path
 
@@ -62,7 +63,9 @@ def commit_after_run(spark: SparkSession, folder: str, log_path: str) -> DataFra
     top = log.agg(F.max("commit_seq")).first()[0] or 0
     try:
         earlier = read_offsets_log(spark, log_path).agg(F.max("commit_seq")).first()[0] or 0
-    except AnalysisException:  # no log written there yet
+    except AnalysisException as error:
+        if not nothing_there(error):
+            raise
         earlier = 0
     base = max(top, earlier)
     numbered = commits.withColumn(
@@ -74,7 +77,7 @@ def commit_after_run(spark: SparkSession, folder: str, log_path: str) -> DataFra
         "commit_seq",
     )
     append_commits(numbered, log_path)
-    return numbered
+    return read_offsets_log(spark, log_path).where(F.col("commit_seq") > base)
 
 
 _COORDS_SQL = "\nUNION ALL\n".join(

@@ -131,6 +131,12 @@ def int_key_decode(spark: SparkSession, folder: str) -> DataFrame:
     return records
 
 
+def int_key_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the integer-keyed topic whose key is not 4 bytes long, with the raw key."""
+    _, rejects = decode_int_keyed(read_topic_table(spark, folder, LENGTH_TABLE))
+    return rejects.select("partition", "offset", "key")
+
+
 _WORDS_SQL = f"""
 SELECT {sql.utf16_length('word')} AS key, word AS value
 FROM (SELECT unnest({sql.words('v')}) AS word

@@ -1,94 +1,31 @@
 """Records a watermarked stream-stream join drops as too late.
 
-Spark drops a join input row whose event time is at or below the watermark
-and only counts it (``numRowsDroppedByWatermark``). This tracker names the
-rows. It runs inside the join's own query (the join's output is united with
-its re-keyed inputs, see ``recordflow.streaming.jobs.start_join``), so it sees
-exactly the join's micro-batches, and it follows Spark's rule for the
-watermark: after each micro-batch, each input's candidate is the largest event
-time it has read so far minus the delay (an input that has read nothing holds
-it at 0), the global watermark is the smallest candidate, and it never moves
-back. Late rows of a micro-batch are judged against the watermark in force
-when the previous micro-batch ran.
-
-The only state is two timestamps per micro-batch; it is written with the
-micro-batch's outputs (``_watermarks``) so a restarted query picks it up from
-the last committed micro-batch.
+Spark drops a join input row whose event time is at or below the watermark and only counts it.
+The watermark that a micro-batch is judged by stands in the checkpoint's offset log, with the
+micro-batch before it; the rows at or below it are the dropped ones, each named once.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordflow.streaming import outputs as out
 
 LATE = "late"
-STATE = "_watermarks"
-
-
-class LateRecordTracker:
-    def __init__(self, output: str, delay_seconds: float, sides: tuple[str, ...] = ("left", "right"),
-                 lag_batches: int = 1):
-        self.output = output
-        self.delay_ms = int(round(delay_seconds * 1000))
-        self.sides = sides
-        self.lag_batches = lag_batches
-        self._cache: dict[int, dict] = {}
-
-    def _initial(self) -> dict:
-        return {"max_ms": {s: None for s in self.sides}, "watermarks": [0] * (self.lag_batches + 1)}
-
-    def _state_before(self, spark: SparkSession, batch_id: int) -> dict:
-        if batch_id - 1 in self._cache:
-            return self._cache[batch_id - 1]
-        if batch_id == 0:
-            return self._initial()
-        rows = out.read_output(spark, self.output, STATE, _STATE_SCHEMA).where(
-            F.col("batch") == batch_id - 1).collect()
-        return json.loads(rows[0]["state"]) if rows else self._initial()
-
-    def handle(self, batch: DataFrame, attempt: out.BatchAttempt, empty: bool = False) -> None:
-        """Write the late rows of one micro-batch (``side``, ``key``, ``value``, ``ts``, …).
-
-        The largest time per side is observed while the late rows are written,
-        so the batch is scanned once for both. A micro-batch known to be
-        ``empty`` only moves the watermark history on.
-        """
-        spark = batch.sparkSession
-        batch_id = attempt.batch_id
-        state = self._state_before(spark, batch_id)
-        if empty:
-            maxima = {}
-        else:
-            threshold_ms = state["watermarks"][0]
-            ms = F.unix_millis(F.col("ts"))
-            seen = Observation(f"late-{batch_id}")
-            observed = batch.observe(seen, *[
-                F.max(F.when(F.col("side") == s, ms)).alias(s) for s in self.sides])
-            attempt.write(observed.where(ms <= F.lit(threshold_ms)), LATE)
-            maxima = seen.get
-
-        max_ms = {s: _max(state["max_ms"].get(s), maxima.get(s)) for s in self.sides}
-        candidates = [0 if m is None else m - self.delay_ms for m in max_ms.values()]
-        watermark = max(state["watermarks"][-1], min(candidates))
-        new_state = {"max_ms": max_ms, "watermarks": state["watermarks"][1:] + [watermark]}
-        self._cache = {batch_id: new_state}
-        attempt.write(spark.createDataFrame([(batch_id, json.dumps(new_state))], _STATE_SCHEMA), STATE)
 
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("state", T.StringType()),
-])
+def late_threshold(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The time in milliseconds at or below which the rows of a micro-batch are too late."""
+    if batch_id == 0:
+        return 0
+    lines = [row.value for row in spark.read.text(f"{checkpoint}/offsets/{batch_id - 1}").collect()]
+    return next(json.loads(line)["batchWatermarkMs"] for line in lines if "batchWatermarkMs" in line)
 
 
-def _max(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
+def write_late(inputs: DataFrame, attempt: out.BatchAttempt, checkpoint: str) -> None:
+    """Write the late rows of one micro-batch of join inputs."""
+    threshold = late_threshold(inputs.sparkSession, checkpoint, attempt.batch_id)
+    attempt.write(inputs.where(F.unix_millis("ts") <= threshold), LATE)

@@ -38,6 +38,11 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed only because its folder does not exist yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class BatchAttempt:
     """One attempt at writing the outputs of one micro-batch of one stream."""
 
@@ -77,7 +82,9 @@ def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
     """The attempt that counts for each (stream, micro-batch): the last one committed."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_there(error):
+            raise
         return spark.createDataFrame([], _COMMIT_SCHEMA).select(ATTEMPT_COLUMN)
     return (log.groupBy("stream", BATCH_COLUMN)
             .agg(F.max_by(ATTEMPT_COLUMN, "committed_at").alias(ATTEMPT_COLUMN))
@@ -96,7 +103,9 @@ def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
                                          T.StructField(ATTEMPT_COLUMN, T.StringType())])
     try:
         df = spark.read.schema(full).format(fmt).load(f"{root}/{name}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_there(error):
+            raise
         return spark.createDataFrame([], schema)
     counted = broadcast_if_small(committed_attempts(spark, root))
     return df.join(counted, ATTEMPT_COLUMN, "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)

@@ -138,8 +138,9 @@ def test_join_inclusive_bounds(spark, scratch):
     assert _pair_times(pairs) == ["k:L-k:R130000", "k:L-k:R70000"]
 
 
-@pytest.mark.parametrize("delay_s,expected", [(60, 4), (0, 2)])
+@pytest.mark.parametrize("delay_s,expected", [(60, 4), (0, 3)])
 def test_join_disorder_and_zero_delay(spark, scratch, delay_s, expected):
+    """A row exactly the delay behind the watermark's input still pairs; an older one may be lost."""
     steps = [{"left": [("x", "k:L", 100_000)], "right": [("x", "k:R110000", 110_000)]},
              {"right": [("x", f"k:R{ms}", ms) for ms in (95_000, 100_000, 100_001)]}]
     pairs, _ = _join_steps(spark, scratch, steps, delay_s)
@@ -270,3 +271,21 @@ def test_segments_keep_every_row_in_offset_order(spark, data_dir, scratch):
     for spans in by_partition.values():
         spans.sort()
         assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_over_a_table_of_part_files(spark, scratch, parts):
+    raw = topic(spark, [("k", f"v{i}") for i in range(9)])
+    raw.repartition(parts).write.parquet(f"{scratch}/relay_topic.parquet")
+    assert bag(jobs.relay_copy_stream(spark, scratch).select("value")) == bag(raw.select("value"))
+
+
+def test_an_output_that_cannot_be_read_is_no_empty_output(spark, scratch):
+    os.makedirs(f"{scratch}/pairs/batch_id=0")
+    with open(f"{scratch}/pairs/batch_id=0/part-0.parquet", "w") as file:
+        file.write("no parquet")
+    os.makedirs(f"{scratch}/_committed")
+    with open(f"{scratch}/_committed/part-0.parquet", "w") as file:
+        file.write("no parquet")
+    with pytest.raises(Exception):
+        out.read_output(spark, scratch, "pairs", jobs.PAIR_SCHEMA).collect()
