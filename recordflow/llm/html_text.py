@@ -131,16 +131,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     empty page has an empty text. A page on which everything belongs to the template, such as one
     of many copies, keeps all its slots. Repeated rows stay repeated; other columns are ignored.
     """
-    parsed = saved(page_slots(pages).withColumn("host", host_of(F.col("url"))))
-    tokens = parsed.select("host", "page_id", F.posexplode("slots").alias("at", "slot")).select(
-        "host", "page_id", "at", "slot.path", "slot.number", F.xxhash64("slot.text").alias("content"))
+    parsed = page_slots(pages).withColumn("host", host_of(F.col("url")))
+    # Only hashes of places and texts are saved; the pages are parsed again at the end.
+    tokens = saved(parsed.select("host", "page_id", F.posexplode("slots").alias("at", "slot")).select(
+        F.xxhash64("host").alias("host"), "page_id", "at", F.xxhash64("host", "slot.path", "slot.number").alias("place"),
+        F.xxhash64("slot.text").alias("content")))
     vector = [F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id")).alias("vector")]
-    places = tokens.groupBy("host", "path", "number").agg(*vector)
-    texts = tokens.groupBy("host", "path", "number", "content").agg(*vector).where(F.col("pages") >= LEAST_PAGES)
-    hosts = parsed.groupBy("host").agg(F.count("*").alias("of"))
-    template = (texts.join(places, ["host", "path", "number", "pages", "vector"]).join(hosts, "host")
-                .where("2 * pages >= of").select("host", "path", "number", "content"))
-    fixed = tokens.join(template, ["host", "path", "number", "content"]).groupBy("page_id").agg(F.collect_set("at").alias("fixed"))
+    places = tokens.groupBy("host", "place").agg(*vector)
+    texts = tokens.groupBy("place", "content").agg(*vector).where(F.col("pages") >= LEAST_PAGES)
+    hosts = pages.groupBy(F.xxhash64(host_of(F.col("url"))).alias("host")).agg(F.count("*").alias("of"))
+    template = (texts.join(places, ["place", "pages", "vector"]).join(hosts, "host")
+                .where("2 * pages >= of").select("place", "content"))
+    fixed = tokens.join(template, ["place", "content"]).groupBy("page_id").agg(F.collect_set("at").alias("fixed"))
     free = F.filter("slots", lambda s, i: ~F.array_contains(F.coalesce("fixed", F.array().cast("array<int>")), i))
     chosen = parsed.join(fixed, "page_id", "left").withColumn("free", free)
     return chosen.select("page_id", "url", F.array_join(F.transform(
