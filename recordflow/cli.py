@@ -71,7 +71,7 @@ def _side(args, side: str):
 
 
 def run_batch(args) -> None:
-    from recordflow.plans import join, offsets, person, topics, words
+    from recordflow.plans import archive, join, offsets, person, topics, words
     from recordflow.sources.sinks import write_lines, write_records
     from recordflow.sources.topics import read_topic_table
 
@@ -99,14 +99,22 @@ def run_batch(args) -> None:
     elif args.job == "commit-offsets":
         offsets.commit_after_run(spark, tables, f"{output}/consumer_offsets")
     elif args.job == "consumer-lag":
-        write_records(offsets.consumer_lag(spark, tables), f"{output}/consumer_lag")
+        write_records(offsets.consumer_lag(spark, tables, args.commits), f"{output}/consumer_lag")
     elif args.job == "resume":
-        write_records(offsets.resume_from_committed_offsets(spark, tables), f"{output}/to_process")
+        write_records(offsets.resume_from_committed_offsets(spark, tables, args.commits), f"{output}/to_process")
+    elif args.job == "catch-up":
+        offsets.catch_up(spark, tables, output)
+    elif args.job == "print-join-input":
+        write_lines(join.rekeyed_print_lines(spark, tables), f"{output}/printed")
+    elif args.job == "archive":
+        for table in archive.ARCHIVED_TABLES:
+            archive.load_archive(read_topic_table(spark, tables, table), f"{output}/archive")
 
 
 STREAM_JOBS = ("relay", "suffix", "words", "person", "join")
 BATCH_JOBS = ("validate-people", "export-people", "export-words", "decode-int-keys", "decode-topics",
-              "validate-join-input", "commit-offsets", "consumer-lag", "resume")
+              "validate-join-input", "commit-offsets", "consumer-lag", "resume",
+              "catch-up", "print-join-input", "archive")
 
 
 def parser() -> argparse.ArgumentParser:
@@ -141,6 +149,8 @@ def parser() -> argparse.ArgumentParser:
         b = sub.add_parser(job)
         b.add_argument("--tables", required=True, help="folder holding <table>.parquet")
         b.add_argument("--output", required=True)
+        if job in ("consumer-lag", "resume"):
+            b.add_argument("--commits", help="log of commits that earlier jobs appended (OUT/consumer_offsets)")
     return p
 
 

@@ -9,6 +9,7 @@ the records.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -16,13 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import offsets as ops
+from recordflow.session import run_folder
 from recordflow.streaming.outputs import nothing_there
 from recordflow.sources.offsets import OFFSETS_TABLE, append_commits, read_offsets_log
 from recordflow.sources.topics import ALL_TOPIC_TABLES, read_topic_table, table_path
 
+KEY = ["group_id", "topic", "partition"]
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_offsets_log(spark, table_path(folder, OFFSETS_TABLE))
+def _log(spark: SparkSession, folder: str, commits: str | None = None) -> DataFrame:
+    """The offsets log of ``folder``, with the commits that jobs have appended at ``commits``."""
+    log = read_offsets_log(spark, table_path(folder, OFFSETS_TABLE))
+    if commits:
+        try:
+            return log.unionByName(read_offsets_log(spark, commits))
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
+    return log
 
 
 def _topics(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -33,13 +44,13 @@ def _bounds(spark: SparkSession, folder: str) -> DataFrame:
     return ops.partition_bounds(ops.union_coordinates(_topics(spark, folder)))
 
 
-def resume_from_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
+def resume_from_committed_offsets(spark: SparkSession, folder: str, commits: str | None = None) -> DataFrame:
     """Per group, the topic records at or after its latest committed offset."""
     records = reduce(DataFrame.unionByName, [
         t.select("topic", "partition", "offset", "key", "value", "timestamp")
         for t in _topics(spark, folder)
     ])
-    rows = ops.records_to_resume(_log(spark, folder), records)
+    rows = ops.records_to_resume(_log(spark, folder, commits), records)
     return rows.select("group_id", "topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -48,36 +59,54 @@ def committed_offsets_after_run(spark: SparkSession, folder: str) -> DataFrame:
     return ops.commits_at_end(_log(spark, folder), _bounds(spark, folder))
 
 
-def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.consumer_lag(_log(spark, folder), _bounds(spark, folder))
+def consumer_lag(spark: SparkSession, folder: str, commits: str | None = None) -> DataFrame:
+    return ops.consumer_lag(_log(spark, folder, commits), _bounds(spark, folder))
 
 
-def commit_after_run(spark: SparkSession, folder: str, log_path: str) -> DataFrame:
-    """Append the end-of-run commits to the offsets log at ``log_path`` and return them.
+def append_positions(positions: DataFrame, log: DataFrame, path: str, metadata: str | None = None) -> DataFrame:
+    """Append (group, topic, partition, committed_offset) to the log at ``path``; return the new commits.
 
-    New commits get sequence numbers above every existing one in the source log
-    (and in ``log_path``, if it already holds commits), in a stable order.
+    They get sequence numbers above every one in ``log``, in a stable order.
     """
-    log = _log(spark, folder)
-    commits = committed_offsets_after_run(spark, folder)
     top = log.agg(F.max("commit_seq")).first()[0] or 0
-    try:
-        earlier = read_offsets_log(spark, log_path).agg(F.max("commit_seq")).first()[0] or 0
-    except AnalysisException as error:
-        if not nothing_there(error):
-            raise
-        earlier = 0
-    base = max(top, earlier)
-    numbered = commits.withColumn(
-        "commit_seq", F.lit(base + 1) + F.monotonically_increasing_id()
-    ).select(
+    append_commits(positions.select(
         "group_id", "topic", "partition", "committed_offset",
         F.current_timestamp().alias("commit_time"),
-        F.lit(None).cast("string").alias("commit_metadata"),
-        "commit_seq",
-    )
-    append_commits(numbered, log_path)
-    return read_offsets_log(spark, log_path).where(F.col("commit_seq") > base)
+        F.lit(metadata).cast("string").alias("commit_metadata"),
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("commit_seq"),
+    ), path)
+    return read_offsets_log(positions.sparkSession, path).where(F.col("commit_seq") > top)
+
+
+def commit_after_run(spark: SparkSession, folder: str, log_path: str) -> DataFrame:
+    """Append the end-of-run commits to the offsets log at ``log_path`` and return them."""
+    return append_positions(committed_offsets_after_run(spark, folder), _log(spark, folder, log_path), log_path)
+
+
+def catch_up(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Deliver what every group has yet to read, then commit; one row for each partition it reads.
+
+    Records go to a new folder under ``output/delivered``, and commits to ``output/consumer_offsets``,
+    which the next run reads too. A run that fails before its commit is delivered again by the
+    next; commits name their run's folder in ``commit_metadata``, so a reader can tell them apart.
+    """
+    commits, run = f"{output}/{OFFSETS_TABLE}", f"run={uuid.uuid4().hex}"
+    log = _log(spark, folder, commits)
+    resume_from_committed_offsets(spark, folder, commits).write.parquet(f"{output}/delivered/{run}")
+    delivered = spark.read.parquet(f"{output}/delivered/{run}").groupBy(*KEY).agg(F.count("*").alias("records"))
+    start = F.greatest(F.coalesce("committed_offset", "log_start"), "log_start")
+    report = ops.consumer_lag(log, _bounds(spark, folder)).join(delivered, KEY, "left").select(
+        *KEY, start.alias("from_offset"), F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.col("end_offset").alias("committed_offset"))
+    report.write.parquet(f"{output}/reports/{run}")
+    report = spark.read.parquet(f"{output}/reports/{run}")
+    append_positions(report, log, commits, run)
+    return report
+
+
+def catch_up_and_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """One run of every consumer group from the positions in the offsets log of ``folder``."""
+    return catch_up(spark, folder, run_folder(spark, "catch_up"))
 
 
 _COORDS_SQL = "\nUNION ALL\n".join(
@@ -116,3 +145,11 @@ JOIN (SELECT DISTINCT group_id, topic FROM consumer_offsets) s ON s.topic = r.to
 LEFT JOIN ({_LATEST_SQL}) l ON l.group_id = s.group_id AND l.topic = r.topic AND l.partition = r.partition
 WHERE l.committed_offset IS NULL OR r."offset" >= l.committed_offset
 """
+CATCH_UP_SQL = f"""
+WITH lag AS ({CONSUMER_LAG_SQL}), records AS ({_COORDS_SQL})
+SELECT l.group_id, l.topic, l.partition, greatest(coalesce(l.committed_offset, l.log_start), l.log_start) AS from_offset,
+       (SELECT count(*) FROM records r WHERE r.topic = l.topic AND r.partition = l.partition
+        AND r."offset" >= coalesce(l.committed_offset, l.log_start)) AS records,
+       l.end_offset AS committed_offset
+FROM lag l
+"""

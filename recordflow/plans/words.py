@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.intkey import be_bytes_to_int, int_to_be_bytes
-from recordflow.functions.text import decode_utf8, encode_utf8
+from recordflow.functions.text import decode_utf8, encode_utf8, split_words, utf16_length
 from recordflow.operators import logs
 from recordflow.operators.records import filter_contains, filter_not_null
 from recordflow.operators.words import (
@@ -42,6 +42,23 @@ def split_text(raw: DataFrame) -> DataFrame:
     return flat_map_words(text_values(raw))
 
 
+def hourly_counts(raw: DataFrame) -> DataFrame:
+    """How often each word occurs in each UTC hour of record time.
+
+    Counts of parts of a topic add up to those of the whole (see ``summed_counts``).
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    words = raw.where(F.col("value").isNotNull()).select(
+        hour.alias("hour"), F.explode(split_words(decode_utf8(F.col("value")))).alias("word"))
+    return words.groupBy("hour", "word").agg(F.count("*").alias("occurrences"))
+
+
+def summed_counts(parts: DataFrame) -> DataFrame:
+    """``hour``, ``word``, ``length`` (UTF-16 code units) and ``occurrences`` over all parts."""
+    return parts.groupBy("hour", "word").agg(F.sum("occurrences").alias("occurrences")).select(
+        "hour", "word", utf16_length(F.col("word")).alias("length"), "occurrences")
+
+
 def words_with_needle(words: DataFrame, long_from: int = DEFAULT_LONG_FROM) -> DataFrame:
     """The merge of both branches after each keeps the words containing ``a``."""
     labelled = route_by_length(words, long_from)
@@ -143,6 +160,12 @@ FROM (SELECT unnest({sql.words('v')}) AS word
       FROM (SELECT {sql.decoded('value')} AS v FROM text_topic WHERE value IS NOT NULL))
 """
 
+WORD_COUNTS_HOURLY_SQL = f"""
+SELECT hour, word, {sql.utf16_length('word')} AS length, count(*) AS occurrences
+FROM (SELECT to_timestamp(floor(epoch(timestamp) / 3600) * 3600)::TIMESTAMP AS hour, unnest({sql.words('v')}) AS word
+      FROM (SELECT timestamp, {sql.decoded('value')} AS v FROM text_topic WHERE value IS NOT NULL))
+GROUP BY hour, word
+"""
 WORDS_ALL_SQL = _WORDS_SQL
 WORDS_SHORT_SQL = f"SELECT * FROM ({_WORDS_SQL}) WHERE key < 10"
 WORDS_LONG_SQL = f"SELECT * FROM ({_WORDS_SQL}) WHERE key >= 10"

@@ -31,6 +31,9 @@ TOPIC_SCHEMA = T.StructType([
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
+# Input of one streaming micro-batch, so that a long backlog is worked off in steps.
+MAX_BATCH_BYTES = 256 << 30
+
 # Table names of the topic dumps a data folder holds: five text topics and one
 # integer-keyed word topic.
 TEXT_TOPIC_TABLES = ("relay_topic", "text_topic", "left_topic", "right_topic", "person_topic")
@@ -61,13 +64,16 @@ def read_topic_stream(
 
     Every file already in the folder is read (the earliest position), then each
     new file as it lands. ``file_glob`` picks the files of one topic when the
-    folder holds several; ``max_files_per_trigger`` bounds a micro-batch.
+    folder holds several. A micro-batch takes files up to ``MAX_BATCH_BYTES``, or
+    ``max_files_per_trigger`` files; the rest follows in the next ones.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     return reader.parquet(folder)
 
 
@@ -97,17 +103,16 @@ def read_kafka_stream(
     return reader.load().select(*TOPIC_COLUMNS)
 
 
-def write_segments(raw: DataFrame, path: str, segments: int, files_per_segment: int = 1) -> None:
-    """Lay a topic dump out as ``segments`` files in read order, for replay as a stream.
+def write_segments(raw: DataFrame, path: str, segments: int) -> int:
+    """Lay a topic dump out as ``segments`` groups of files in read order, for replay as a stream.
 
-    Segment ``k`` holds the ``k``-th slice of every partition's offset range, so
-    a file stream that takes one segment per micro-batch reads each partition
-    in offset order, the way a consumer reads a topic. Segments are written one
-    after another, so their file times follow the same order; the sliced table
-    is cached (spilling to disk) so the source is read once for all of them.
-    Meant for replays and tests: each segment is written by ``files_per_segment``
-    tasks, so raise it for large topics.
+    Segment ``k`` holds the ``k``-th slice of every partition's offset range. Returns the number of
+    files of a segment, which grows with the topic: a file stream that takes as many files per
+    micro-batch reads one segment at a time, each partition in offset order, the way a consumer
+    reads a topic. Segments are written one after another, so their file times follow the same
+    order; the sliced table is cached (spilling to disk) so the source is read once for all.
     """
+    files = max(1, raw.rdd.getNumPartitions() // segments)
     bounds = raw.groupBy("topic", "partition").agg(
         F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
     # One row per topic partition; adaptive execution broadcasts it once its
@@ -121,6 +126,7 @@ def write_segments(raw: DataFrame, path: str, segments: int, files_per_segment:
     try:
         for k in range(segments):
             part = sliced.where(F.col("_segment") == k).select(*TOPIC_COLUMNS)
-            part.coalesce(files_per_segment).write.mode("append").parquet(path)
+            part.repartition(files).write.mode("append").parquet(path)
     finally:
         sliced.unpersist()
+    return files

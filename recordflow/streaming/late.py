@@ -1,4 +1,4 @@
-"""Records a watermarked stream-stream join drops as too late.
+"""Records a watermarked stream-stream join drops as too late, and the repair of their pairs.
 
 Spark drops a join input row whose event time is at or below the watermark and only counts it.
 The watermark that a micro-batch is judged by stands in the checkpoint's offset log, with the

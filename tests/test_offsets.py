@@ -99,3 +99,17 @@ def test_commit_after_run_appends_to_the_log(spark, data_dir, scratch):
     source_top = read_offsets_log(spark, f"{folder}/consumer_offsets.parquet").agg(F.max("commit_seq")).first()[0]
     assert written.agg(F.min("commit_seq")).first()[0] > source_top
     assert bag(first.select("group_id", "topic", "partition", "committed_offset")) == bag(expected)
+
+
+def test_a_second_catch_up_has_nothing_to_read(spark, data_dir, scratch):
+    from recordflow.plans import offsets as plan
+
+    folder = f"{data_dir}/sf0.001"
+    first = plan.catch_up(spark, folder, scratch).collect()
+    second = plan.catch_up(spark, folder, scratch).collect()
+    assert sum(r.records for r in first) > 0 and {r.records for r in second} == {0}
+    assert bag([(r.group_id, r.topic, r.partition, r.committed_offset) for r in first]) == bag(
+        [(r.group_id, r.topic, r.partition, r.committed_offset) for r in second])
+    commits = f"{scratch}/consumer_offsets"
+    assert plan.resume_from_committed_offsets(spark, folder, commits).count() == 0
+    assert {r.lag for r in plan.consumer_lag(spark, folder, commits).collect()} == {0}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.functions import person_json as pj
-from recordflow.plans import join, person, words
+from recordflow.plans import archive, join, person, words
 from tests.helpers import bag, topic
 
 
@@ -48,3 +48,21 @@ def test_colons_only_fails_whatever_is_read(spark, left, right):
         join.prefix_join(*sides).count()
     with pytest.raises(Exception, match="delimiters only"):
         join.rekeyed(sides[0] if left else sides[1]).select("ts").count()
+
+
+def test_people_as_they_stand_now(spark, scratch):
+    topic(spark, [("a", '{"name":"old"}', 1), ("a", '{"name":1.50,"experience":"7"}', 5), ("b", '{"name":"x"}', 2),
+                  ("c", '{"name":"kept"}', 3), ("c", "[broken", 9), (None, "{}", 9)], "p").write.parquet(f"{scratch}/person_topic.parquet")
+    topic(spark, [("a", '{"name":"tie"}', 4), ("b", " null ", 2), ("d", None, 1)], "q").write.parquet(
+        f"{scratch}/partner_topic.parquet")
+    now = person.person_current_table(spark, scratch).drop("updated")
+    assert bag(now) == bag([("a", "1.50", None, None, 7), ("c", "kept", None, None, 0)])
+
+
+def test_archive_holds_each_produced_record_once(spark, scratch):
+    rows = topic(spark, [("k", "v", 1), ("k", "v", 1), ("k", "", 1), ("k", None, 1), ("k", "v", 2)])
+    logged = topic(spark, [("k", "v", 1), ("k", "v", 1)], "log").withColumn("timestampType", F.lit(1))
+    for _ in range(2):
+        archive.load_archive(rows.union(rows).union(logged), f"{scratch}/archive")
+    found = archive.read_archive(spark, f"{scratch}/archive").select("topic", "offset", "sends")
+    assert bag(found) == bag([("t", 0, 2), ("t", 2, 1), ("t", 3, 1), ("t", 4, 1), ("log", 0, 1), ("log", 1, 1)])

@@ -6,7 +6,6 @@ Input files are written here, one per micro-batch, from made-up records.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 import time
 
@@ -167,15 +166,10 @@ def test_join_idle_side_holds_watermark(spark, scratch):
 
 
 def test_late_tracker_names_the_rows_spark_drops(spark, scratch):
-    left_steps = [[("x", "k:L", 100_000)], [("x", "a:L", 500_000)], [("x", "b:L", 600_000)], []]
-    right_steps = [[("x", "k:R0", 100_000)], [("x", "c:R", 500_000)], [("x", "d:R", 600_000)],
-                   [("x", "k:R", 101_000)]]
-    for side, steps in (("left", left_steps), ("right", right_steps)):
-        for records in steps:
-            if records:
-                _write_step(spark, scratch, side, records)
-            else:
-                _write_step(spark, scratch, side, [("x", None, 700_000)])
+    left_records = [("x", "k:L", 100_000), ("x", "a:L", 500_000), ("x", "b:L", 600_000), ("x", None, 700_000)]
+    right_records = [("x", "k:R0", 100_000), ("x", "c:R", 500_000), ("x", "d:R", 600_000), ("x", "k:R", 101_000)]
+    for side, records in (("left", left_records), ("right", right_records)):
+        write_segments(topic(spark, records, side), f"{scratch}/{side}", len(records))
     left = _source(spark, f"{scratch}/left")
     right = _source(spark, f"{scratch}/right")
     run = f"{scratch}/run"
@@ -183,8 +177,12 @@ def test_late_tracker_names_the_rows_spark_drops(spark, scratch):
     late = out.read_output(spark, run, jobs.LATE, jobs.LATE_SCHEMA)
     assert [(r.side, r.value) for r in late.collect()] == [("right", "k:R")]
     assert out.progress_report(joined)["rows_dropped_by_watermark"] == 1
-    report = json.dumps(out.progress_report(joined))
-    assert "rows_dropped_by_watermark" in report
+    printed = spark.read.text(f"{run}/printed").select("side", "value")
+    assert ("right", "[rekeyed-right]: k, k:R") in bag(printed)
+    for _ in range(2):  # the second repair adds nothing
+        jobs.repair_join(*(spark.read.parquet(f"{scratch}/{side}") for side in ("left", "right")), run)
+        pairs = jobs.read_repaired_pairs(spark, run).select("value", "repaired")
+        assert bag(pairs) == bag([("k:L-k:R0", False), ("k:L-k:R", True)])
 
 
 @pytest.mark.parametrize("hot", [(), ("k1", "k2")])
