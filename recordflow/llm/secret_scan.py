@@ -22,7 +22,7 @@ KNOWN = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings from the narrowest: name, pattern of the whole token, alphabet in the order of its values.
