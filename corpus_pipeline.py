@@ -13,7 +13,7 @@ from recordflow.llm.frames import read_table, saved
 from recordflow.llm.near_duplicates import near_duplicates
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.quality import quality_ledger, rejected
-from recordflow.llm.secret_scan import find_secrets, random_thresholds, redacted
+from recordflow.llm.secret_scan import find_secrets, redacted
 from recordflow.llm.text_codec import vocabulary_file
 
 
@@ -31,7 +31,7 @@ def keep_different(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with each secret in a text replaced by a mark."""
     text = redacted(F.col("text"), F.col("spans"))
-    found = find_secrets(docs, random_thresholds(docs)).withColumn("text", text)
+    found = find_secrets(docs).withColumn("text", text)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -1,11 +1,10 @@
 """Secrets in texts: known credential forms, and opaque tokens that look random.
 
-Known forms are matched by pattern. Any other long token of letters and digits goes through three
-randomness tests over the alphabet of its inferred encoding: uniform use of the alphabet
-(chi-squared), runs above and below the middle, and correlation of neighbours. Random strings
-have uniform p-values, ordinary strings mostly tiny ones. For each encoding and length class the
-corpus therefore shows how many tokens above a threshold are expected to be ordinary, and the
-threshold is set so that their share stays below ``FALSE_SHARE``.
+Known forms are matched by pattern. Any other long token of letters and digits is compared with
+random strings over the alphabet of its inferred encoding, by four counts: repeated symbols,
+neighbours of one kind (capitals, small letters, digits), likeness of neighbours in the alphabet, and
+letter pairs that are common in words. Ordinary strings have more of each. As the counts of random
+strings are known, one limit misses the same small share of them in every corpus.
 """
 
 from __future__ import annotations
@@ -35,9 +34,15 @@ ENCODINGS = (
     ("base64", r"^[A-Za-z0-9+/]+=*$", UPPER + LOWER + DIGITS + "+/"),
     ("base64url", r"^[A-Za-z0-9_-]+=*$", UPPER + LOWER + DIGITS + "-_"),
 )
-LENGTH_CLASSES = (24, 32, 48, 64)
-#: The largest accepted share of ordinary strings among the tokens reported as random.
-FALSE_SHARE = 0.1
+OTHER_ALPHABET = UPPER + LOWER + DIGITS + "+/_-"
+KINDS = (UPPER, LOWER, DIGITS, "+/_-")
+#: Letter pairs that are common in English, German, French and Spanish words.
+COMMON_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne "
+    "ea ra ce li ch ll be ma si om ur la el us un ue ei ie ge sc ta ca pr tr ec em et il im no so di po su ai qu ac ct ad").split()
+#: Summed standard deviations above random strings from which a token is ordinary. Between 1 and 2 in
+#: 100 random strings reach it, whatever their encoding and length.
+ORDINARY = 6.0
 SPAN_TYPE = "array<struct<start:bigint,kind:int,end:bigint,hit:string>>"
 
 
@@ -76,84 +81,46 @@ def opaque_tokens(text: Column) -> Column:
                     lambda s: s["hit"].rlike("[0-9]") & s["hit"].rlike("[A-Za-z]"))
 
 
-def tested_tokens(tokens: Column) -> Column:
-    """For an array of spans: span, stratum (encoding and length class) and ``p`` of each token."""
-    def inferred(span: Column) -> Column:
-        token = span["hit"]
-        encoding = F.coalesce(*(F.when(token.rlike(p), F.lit(name)) for name, p, _ in ENCODINGS), F.lit("mixed"))
-        alphabet = F.coalesce(*(F.when(token.rlike(p), F.lit(a)) for _, p, a in ENCODINGS),
-                              F.lit(UPPER + LOWER + DIGITS + "+/_-"))
-        length = sum(((F.length(token) >= n).cast("int") for n in LENGTH_CLASSES), F.lit(0))
-        return F.struct(span.alias("span"), F.concat_ws(":", encoding, length.cast("string")).alias("stratum"),
-                        alphabet.alias("alphabet"), F.split(F.rtrim(token, F.lit("=")), "").alias("symbols"))
+def expected(alphabet: str) -> Column:
+    """An alphabet with the shares of neighbours of one kind and of common pairs in its random strings."""
+    same = sum((sum(c in kind for c in alphabet) / len(alphabet)) ** 2 for kind in KINDS)
+    common = sum((a + b).lower() in COMMON_PAIRS for a in alphabet for b in alphabet) / len(alphabet) ** 2
+    return F.struct(F.lit(alphabet).alias("alphabet"), F.lit(same).alias("same"), F.lit(common).alias("common"))
 
-    def placed(t: Column) -> Column:
-        size = F.length(t["alphabet"])
-        return F.struct(t["span"].alias("span"), t["stratum"].alias("stratum"), F.transform(
-            t["symbols"], lambda c: (F.instr(t["alphabet"], c) - 0.5) / size).alias("values"))
 
-    return F.transform(F.transform(F.transform(tokens, inferred), placed), lambda t: F.struct(
-        t["span"].alias("span"), t["stratum"].alias("stratum"), randomness(t["values"]).alias("p")))
+def random_tokens(tokens: Column) -> Column:
+    """Those of an array of spans whose strings look random."""
+    def inferred(span: Column) -> Column:
+        token = span["hit"]
+        encoding = F.coalesce(*(F.when(token.rlike(p), expected(a)) for _, p, a in ENCODINGS), expected(OTHER_ALPHABET))
+        return F.struct(span.alias("span"), encoding.alias("of"), F.split(F.rtrim(token, F.lit("=")), "").alias("symbols"))
 
+    scored = F.transform(F.transform(tokens, inferred), lambda t: F.struct(
+        t["span"].alias("span"), ordinariness(t["span"]["hit"], t["symbols"], t["of"]).alias("score")))
+    return F.transform(F.filter(scored, lambda t: t["score"] < ORDINARY), lambda t: t["span"])
 
-def randomness(v: Column) -> Column:
-    """How likely a random string would look less random than this one, from 0 to 1.
 
-    ``v`` holds the string's symbols as places between 0 and 1 in their alphabet. The three
-    statistics add up to about a chi-squared value with 5 degrees of freedom, turned into a
-    probability by the Wilson-Hilferty and a logistic approximation.
-    """
+def ordinariness(token: Column, symbols: Column, of: Column) -> Column:
+    """How far the four counts of a token lie above those of random strings, in standard deviations."""
     def total(array: Column) -> Column:
         return F.aggregate(array, F.lit(0.0), lambda a, x: a + x)
 
-    n = F.size(v).cast("double")
-    quarters = [F.size(F.filter(v, lambda x: (x > k / 4) & (x < (k + 1) / 4))) for k in range(4)]
-    uniform = sum((F.pow(q - n / 4, F.lit(2)) / (n / 4) for q in quarters), F.lit(0.0))
-    pairs = F.zip_with(F.slice(v, F.lit(1), F.size(v) - 1), F.slice(v, F.lit(2), F.size(v) - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    high = F.size(F.filter(v, lambda x: x > 0.5)).cast("double")
-    changes = F.size(F.filter(pairs, lambda p: (p["a"] > 0.5) != (p["b"] > 0.5)))
-    expected = 2 * high * (n - high) / n
-    runs = F.pow(changes - expected, F.lit(2)) / F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01))
-    mean = total(v) / n
-    variance = F.greatest(total(F.transform(v, lambda x: x * x)) - n * mean * mean, F.lit(1e-9))
-    products = total(F.transform(pairs, lambda p: p["a"] * p["b"]))
-    ends = F.element_at(v, 1) + F.element_at(v, -1)
-    serial = (products - mean * (2 * n * mean - ends) + (n - 1) * mean * mean) / variance
-    z = (F.pow((uniform + runs + serial * serial * n) / 5, F.lit(1 / 3)) - (1 - 2 / 45)) / (2 / 45) ** 0.5
-    return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(500.0))))
-
-
-def random_thresholds(docs: DataFrame, text_column: str = "text") -> dict[str, float]:
-    """For each stratum of the corpus, the smallest p at which a token counts as random.
-
-    All tokens of the corpus are counted in 50 steps of p for each stratum, so the driver gets at
-    most 50 counts for each of 40 strata. A stratum where no step keeps the share of ordinary
-    strings down has no threshold.
-    """
-    tokens = docs.select(F.inline(tested_tokens(opaque_tokens(F.coalesce(F.col(text_column), F.lit(""))))))
-    step = F.least(F.floor(F.col("p") * 50), F.lit(49)).cast("int")
-    counts: dict[str, list[int]] = {}
-    for row in tokens.groupBy("stratum", step.alias("step")).agg(F.count("*").alias("n")).collect():
-        counts.setdefault(row["stratum"], [0] * 50)[row["step"]] = row["n"]
-    return {name: at / 50 for name, steps in counts.items() if (at := lowest_step(steps)) is not None}
-
+    def above(count: Column, tries: Column, share: Column) -> Column:
+        return (count - tries * share) / F.sqrt(tries * share * (1 - share))
 
-def lowest_step(steps: list[int]) -> int | None:
-    """The first step from which on at most ``FALSE_SHARE`` of the tokens are ordinary.
-
-    p is uniform for random strings and mostly near 0 for others, so twice the count above the
-    middle estimates the random strings.
-    """
-    random = min(sum(steps), 2 * sum(steps[len(steps) // 2:]))
-    for at in range(1, len(steps)):
-        above = sum(steps[at:])
-        if above and 1 - random * (1 - at / len(steps)) / above <= FALSE_SHARE:
-            return at
-    return None
+    n, size = F.size(symbols).cast("double"), F.length(of["alphabet"])
+    uses = F.transform(F.array_distinct(symbols), lambda c: F.size(F.filter(symbols, lambda x: x == c)).cast("double"))
+    repeats = total(F.transform(uses, lambda k: k * (k - 1) / 2))
+    places = F.transform(symbols, lambda c: (F.instr(of["alphabet"], c) - 0.5) / size - 0.5)
+    likeness = total(F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1),
+                                lambda a, b: a * b))
+    same = F.regexp_count(token, F.lit("(?=" + "|".join(f"[{kind}]{{2}}" for kind in KINDS) + ")"))
+    common = F.regexp_count(token, F.lit(f"(?i)(?={'|'.join(COMMON_PAIRS)})"))
+    return (above(repeats, n * (n - 1) / 2, 1 / size) + above(same, n - 1, of["same"])
+            + above(common, n - 1, of["common"]) + likeness * 12 / F.sqrt(n - 1))
 
 
-def find_secrets(docs: DataFrame, thresholds: dict[str, float], text_column: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with ``known_spans`` and ``spans``: arrays of (start, kind, end, hit).
 
     ``known_spans`` has the known forms; ``spans`` adds the random tokens that overlap none of
@@ -164,9 +131,7 @@ def find_secrets(docs: DataFrame, thresholds: dict[str, float], text_column: str
     found = docs.withColumns({"known_spans": known_secrets(text), "spans": opaque_tokens(text)})
     free = F.filter("spans", lambda t: ~F.exists(
         "known_spans", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    random = F.filter(tested_tokens(free), lambda t: t["p"] >= F.coalesce(
-        *(F.when(t["stratum"] == name, F.lit(at)) for name, at in sorted(thresholds.items())), F.lit(2.0)))
-    return found.withColumn("spans", F.array_sort(F.concat("known_spans", F.transform(random, lambda t: t["span"]))))
+    return found.withColumn("spans", F.array_sort(F.concat("known_spans", random_tokens(free))))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
@@ -195,6 +160,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     counts = [F.size(F.filter("known_spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KNOWN)]
-    return find_secrets(docs, random_thresholds(docs)).select(
+    return find_secrets(docs).select(
         "doc_id", *counts, F.sha2(labels(F.col("known_spans")), 256).alias("base_sha256"),
         labels(F.col("spans")).alias("spans"))
