@@ -26,14 +26,10 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
-    same = F.col("turn").eqNullSafe(F.lag("turn").over(order)) & F.col("role").eqNullSafe(
-        F.lag("role").over(order)) & F.col("content").eqNullSafe(F.lag("content").over(order))
-    first = F.row_number().over(order) == 1
     content = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text", F.length("text")).alias("b"))
-    new = (turns.select("conv_id", "turn", "role", content.alias("content"))
-           .withColumn("new", (first | ~same).cast("int"))
-           .withColumn("position", F.sum("new").over(running))
-           .where("new = 1"))
+    # Repeated rows go before the window, which holds a conversation in one task.
+    new = (turns.select("conv_id", "turn", "role", content.alias("content")).distinct()
+           .withColumn("position", F.row_number().over(order).cast("long")))
     return new.select("conv_id", "position", F.struct(
         F.bit_xor(F.xxhash64("position", "role", "content.a")).over(running).alias("a"),
         F.bit_xor(F.xxhash64("role", "content.b", "position")).over(running).alias("b")).alias("hash"))
@@ -68,10 +64,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ordered by ``turn``, then role and text, nulls first; repeated rows count once.
     """
     chosen = maximal_conversations(turns)
-    texts = (turns.select("conv_id", "turn", "role", "text").join(chosen.select("conv_id"), "conv_id", "left_semi")
+    texts = (turns.select("conv_id", "turn", "role", "text").distinct().join(chosen.select("conv_id"), "conv_id", "left_semi")
              .groupBy("conv_id").agg(F.collect_list(F.struct("turn", "role", "text")).alias("turns")))
     return (chosen.join(texts, "conv_id")
-            .select("conv_id", "n_turns", "n_copies", render(F.array_distinct("turns")).alias("text")))
+            .select("conv_id", "n_turns", "n_copies", render(F.col("turns")).alias("text")))
 
 
 def conversation_texts(spark: SparkSession, folder: str) -> DataFrame:
