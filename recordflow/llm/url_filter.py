@@ -23,7 +23,7 @@ RULES = (
     ("block", "com/de/"),
 )
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
-#: Share of a score that moves on over links, and the share of all scores below which moving ends.
+#: Share of a score that moves on over links, and the share of what first moved below which moving may end.
 DAMPING, TOLERANCE = 0.85, 0.01
 
 
@@ -61,27 +61,39 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagated(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after both have spread from the seeds over the links.
+    """``host``, ``trust`` and ``distrust`` after both have spread from the seeds over the links."""
+    trust = spread(seeds.select("host", F.col("trust").alias("score")),
+                   links.select("host", "target", F.col("forward").alias("share")))
+    distrust = spread(seeds.select("host", F.col("distrust").alias("score")),
+                      links.select(F.col("target").alias("host"), F.col("host").alias("target"), F.col("backward").alias("share")))
+    both = trust.select("host", F.col("score").alias("trust"), F.lit(0.0).alias("distrust")).union(
+        distrust.select("host", F.lit(0.0), "score"))
+    return both.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+
+
+def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """``host`` and ``score`` after the seeds' scores have moved over links from ``host`` to ``target``.
 
     A score is the sum over all walks from the seeds, so each round only moves on what arrived in
-    the round before, until little is left to move.
+    the round before. It ends when little of what the seeds put on links is left to move and no
+    host was reached for the first time.
     """
-    moving = saved(seeds)
-    scores, start = moving, total(moving)
-    while (left := total(moving)) > TOLERANCE * start:
-        forward = links.join(moving, "host").select(
-            F.col("target").alias("host"), (F.col("trust") * F.col("forward") * DAMPING).alias("trust"), F.lit(0.0).alias("distrust"))
-        backward = links.join(moving.withColumnRenamed("host", "target"), "target").select(
-            "host", F.lit(0.0).alias("trust"), (F.col("distrust") * F.col("backward") * DAMPING).alias("distrust"))
-        moving = saved(forward.union(backward).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
-        scores = scores.union(moving)
-        if total(moving) >= left:
-            raise ArithmeticError("scores must shrink with every round")
-    return scores.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-
-
-def total(scores: DataFrame) -> float:
-    return scores.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
+    def summed(scores: DataFrame) -> DataFrame:
+        return scores.groupBy("host").agg(F.sum("score").alias("score"))
+
+    scores = moving = saved(seeds.where("score > 0"))
+    first, rounds = None, 0
+    while True:
+        moving = saved(summed(links.join(moving, "host").select(
+            F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))).where("score > 0"))
+        left = moving.agg(F.sum("score")).first()[0] or 0.0
+        first = left if first is None else first
+        ends = left <= TOLERANCE * first and moving.join(scores, "host", "left_anti").isEmpty()
+        scores, rounds = scores.union(moving), rounds + 1
+        if ends:
+            return summed(scores)
+        if rounds % 10 == 0:  # keeps the plan short on long chains of hosts
+            scores = saved(summed(scores))
 
 
 def judge_pages(pages: DataFrame, rules=RULES) -> DataFrame:
