@@ -29,26 +29,28 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button", "select",
            "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu"}
 PAGE_ONLY = {"header"}
-#: Words in a class, id or role that mark such parts.
+#: A class, id or role marks such parts if it consists of these words only.
 DROPPED_WORDS = re.compile(
     r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|popup|modal|"
     r"overlay|shar(e|ing)|social|related|recommend\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
-    r"comments?|repl(y|ies)|disqus|respond|discussion|login|signup|search|pagination|pager|toolbar|complementary|"
+    r"comments?|repl(y|ies)|disqus|respond|login|signup|search|pagination|pager|toolbar|complementary|"
     r"contentinfo|dialog|hidden)")
 PAGE_ONLY_WORDS = re.compile(r"(header|masthead)")
 ARTICLE = {"article", "main"}
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Whether a block is kept, dropped, or in an article inside of something dropped.
+KEPT, OFF, WRAPPED = range(3)
 #: A text belongs to the template if its place exists on this many pages of the host and on half of them.
 LEAST_PAGES = 3
 
 
 class Blocks(HTMLParser):
-    """Collects (path, text, linked characters, in an article) for each block of a page."""
+    """Collects (path, text, linked characters, in an article, state) for each block of a page."""
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in the path, dropped with all inside
-        self.blocks: list[tuple[str, str, int, bool]] = []
+        self.open: list[tuple[str, str, int]] = []  # tag, name in the path, state
+        self.blocks: list[tuple[str, str, int, bool, int]] = []
         self.parts: list[str] = []
         self.linked = 0
         self.feed(page)
@@ -58,7 +60,7 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             path = "/".join(name for tag, name, _ in self.open if tag not in INLINE)
-            self.blocks.append((path, text, self.linked, any(tag in ARTICLE for tag, _, _ in self.open)))
+            self.blocks.append((path, text, self.linked, any(tag in ARTICLE for tag, _, _ in self.open), self.open[-1][2] if self.open else KEPT))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -74,12 +76,20 @@ class Blocks(HTMLParser):
                 if places and (closing == "p" or not lists or places[-1] > lists[-1]):
                     del self.open[places[-1]:]
         marks = " ".join(v for k, v in attrs if k in {"class", "id", "role"} and v)
-        words = [w.lower() for w in WORDS.findall(marks)]
+        names = [[w.lower() for w in WORDS.findall(name)] for name in marks.split()]
+        words = [w for name in names for w in name]
         inside = any(name in ARTICLE for name, _, _ in self.open)
-        drop = (bool(self.open) and self.open[-1][2]) or tag in DROPPED or any(map(DROPPED_WORDS.fullmatch, words)) or (
-            not inside and tag not in {"html", "body", *ARTICLE}
-            and (tag in PAGE_ONLY or any(map(PAGE_ONLY_WORDS.fullmatch, words))))
-        self.open.append((tag, f"{tag}.{'.'.join(words)}" if words else tag, drop and tag not in {"html", "body"}))
+
+        def marked(pattern: re.Pattern) -> bool:
+            return any(name and all(map(pattern.fullmatch, name)) for name in names)
+
+        state = self.open[-1][2] if self.open else KEPT
+        if state == OFF and tag in ARTICLE and not inside:
+            state = WRAPPED
+        elif tag in DROPPED or (tag not in {"html", "body"} and (inside or tag not in ARTICLE) and marked(DROPPED_WORDS)) or (
+                not inside and tag not in {"html", "body", *ARTICLE} and (tag in PAGE_ONLY or marked(PAGE_ONLY_WORDS))):
+            state = OFF
+        self.open.append((tag, f"{tag}.{'.'.join(words)}" if words else tag, state))
 
     def handle_endtag(self, tag: str) -> None:
         places = [i for i, (name, _, _) in enumerate(self.open) if name == tag]
@@ -89,7 +99,7 @@ class Blocks(HTMLParser):
             del self.open[places[-1]:]
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1][2] == OFF):
             self.parts.append(data)
             if any(name == "a" for name, _, _ in self.open):
                 self.linked += len(data.strip())
@@ -99,13 +109,17 @@ def slots(page: str | None) -> list[dict]:
     """The blocks of a page that may belong to its article, each with its place and text.
 
     Blocks inside article or main elements come first; a page without them gives all its blocks
-    except those that are mostly links.
+    except those that are mostly links. Articles inside of something that would be dropped, such as
+    a wrapper named like a menu, count if they hold more text than the rest of such a page.
     """
     blocks = Blocks(page or "").blocks
-    chosen = [b for b in blocks if b[3]] or [b for b in blocks if 2 * b[2] <= len(b[1])]
+    wrapped = [b for b in blocks if b[4] == WRAPPED]
+    kept = [b for b in blocks if b[4] == KEPT]
+    chosen = [b for b in kept if b[3]] or max(
+        [b for b in kept if 2 * b[2] <= len(b[1])], wrapped, key=lambda part: sum(len(b[1]) for b in part))
     seen: Counter = Counter()
     rows = []
-    for path, text, _, _ in chosen:
+    for path, text, *_ in chosen:
         rows.append({"path": path, "number": seen[path], "text": text})
         seen[path] += 1
     return rows
