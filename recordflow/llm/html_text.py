@@ -42,6 +42,8 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 KEPT, OFF, WRAPPED = range(3)
 #: A text belongs to the template if its place exists on this many pages of the host and on half of them.
 LEAST_PAGES = 3
+#: Paths of an article's title, which stays even if all pages of a host have the same.
+TITLE = r"(^|/)(article|main)[./].*\bh1[^/]*$"
 
 
 class Blocks(HTMLParser):
@@ -146,18 +148,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     of many copies, keeps all its slots. Repeated rows stay repeated; other columns are ignored.
     """
     parsed = page_slots(pages).withColumn("host", host_of(F.col("url")))
+    # Equal pages of a host count once, or what only copies have would look like a template.
     # Only hashes of places and texts are saved; the pages are parsed again at the end.
-    tokens = saved(parsed.select("host", "page_id", F.posexplode("slots").alias("at", "slot")).select(
-        F.xxhash64("host").alias("host"), "page_id", "at", F.xxhash64("host", "slot.path", "slot.number").alias("place"),
-        F.xxhash64("slot.text").alias("content")))
-    vector = [F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id")).alias("vector")]
+    hashed = saved(parsed.select(F.xxhash64("host").alias("host"), "page_id", F.transform("slots", lambda s: F.struct(
+        F.xxhash64("host", s["path"], s["number"]).alias("place"), F.xxhash64(s["text"]).alias("content"))).alias("blocks")))
+    different = hashed.select("host", F.xxhash64("blocks").alias("page"), "blocks").dropDuplicates(["host", "page"])
+    tokens = different.select("host", "page", F.inline("blocks"))
+    vector = [F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page")).alias("vector")]
     places = tokens.groupBy("host", "place").agg(*vector)
     texts = tokens.groupBy("place", "content").agg(*vector).where(F.col("pages") >= LEAST_PAGES)
-    hosts = pages.groupBy(F.xxhash64(host_of(F.col("url"))).alias("host")).agg(F.count("*").alias("of"))
+    hosts = hashed.select("host", F.xxhash64("blocks").alias("page")).distinct().groupBy("host").agg(F.count("*").alias("of"))
     template = (texts.join(places, ["place", "pages", "vector"]).join(hosts, "host")
                 .where("2 * pages >= of").select("place", "content"))
-    fixed = tokens.join(template, ["place", "content"]).groupBy("page_id").agg(F.collect_set("at").alias("fixed"))
-    free = F.filter("slots", lambda s, i: ~F.array_contains(F.coalesce("fixed", F.array().cast("array<int>")), i))
+    fixed = hashed.select("page_id", F.posexplode("blocks").alias("at", "block")).select("page_id", "at", "block.*").join(template, ["place", "content"]).groupBy("page_id").agg(F.collect_set("at").alias("fixed"))
+    free = F.filter("slots", lambda s, i: s["path"].rlike(TITLE) | ~F.array_contains(
+        F.coalesce("fixed", F.array().cast("array<int>")), i))
     chosen = parsed.join(fixed, "page_id", "left").withColumn("free", free)
     return chosen.select("page_id", "url", F.array_join(F.transform(
         F.when(F.size("free") > 0, F.col("free")).otherwise(F.col("slots")), lambda s: s["text"]), " ").alias("text"))
