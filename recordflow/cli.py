@@ -56,6 +56,7 @@ def run_stream(args) -> None:
         "relay": (jobs.start_relay, "relay_topic*.parquet"),
         "suffix": (jobs.start_suffix, "relay_topic*.parquet"),
         "words": (jobs.start_words, "text_topic*.parquet"),
+        "word-counts": (jobs.start_word_counts, "text_topic*.parquet"),
         "person": (jobs.start_person, "person_topic*.parquet"),
     }
     start, glob_default = starters[args.job]
@@ -74,6 +75,7 @@ def run_batch(args) -> None:
     from recordflow.plans import archive, join, offsets, person, topics, words
     from recordflow.sources.sinks import write_lines, write_records
     from recordflow.sources.topics import read_topic_table
+    from recordflow.streaming import jobs
 
     spark = build_session(f"recordflow-{args.job}")
     tables, output = args.tables, args.output.rstrip("/")
@@ -106,15 +108,19 @@ def run_batch(args) -> None:
         offsets.catch_up(spark, tables, output)
     elif args.job == "print-join-input":
         write_lines(join.rekeyed_print_lines(spark, tables), f"{output}/printed")
+    elif args.job == "current-people":
+        person.write_current(spark, tables, output)
+    elif args.job == "repair-join":
+        jobs.repair_join(read_topic_table(spark, tables, join.LEFT_TABLE), read_topic_table(spark, tables, join.RIGHT_TABLE), output)
     elif args.job == "archive":
         for table in archive.ARCHIVED_TABLES:
             archive.load_archive(read_topic_table(spark, tables, table), f"{output}/archive")
 
 
-STREAM_JOBS = ("relay", "suffix", "words", "person", "join")
+STREAM_JOBS = ("relay", "suffix", "words", "word-counts", "person", "join")
 BATCH_JOBS = ("validate-people", "export-people", "export-words", "decode-int-keys", "decode-topics",
               "validate-join-input", "commit-offsets", "consumer-lag", "resume",
-              "catch-up", "print-join-input", "archive")
+              "catch-up", "print-join-input", "archive", "current-people", "repair-join")
 
 
 def parser() -> argparse.ArgumentParser:

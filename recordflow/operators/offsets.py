@@ -7,12 +7,17 @@ proves them small, and joined with a shuffle otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.sizing import broadcast_if_small
 
 _PART = ["group_id", "topic", "partition"]
+#: Pieces of a topic's partitions that a scan's filter tells apart.
+PUSHED_PIECES = 32
 
 
 def latest_commits(log: DataFrame) -> DataFrame:
@@ -77,17 +82,38 @@ def commits_at_end(log: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def records_to_resume(log: DataFrame, records: DataFrame) -> DataFrame:
-    """Per group, the records at or after its latest committed offset in each partition.
+def read_ranges(log: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per (group, topic, partition): the offsets still to read, ``from_offset`` up to before ``end_offset``.
+
+    A partition without a commit, or whose latest commit is null, is read from the start.
+    """
+    start = F.greatest(F.coalesce("committed_offset", "log_start"), "log_start")
+    return consumer_lag(log, bounds).select(*_PART, start.alias("from_offset"), "end_offset")
+
+
+def may_be_pending(ranges: DataFrame, pieces: int = PUSHED_PIECES) -> Column:
+    """A filter that every record in one of the ranges passes, fit for a Parquet scan.
 
-    A partition without a commit, or whose latest commit is null, is read from
-    the start. Each record appears once per group that still has to read it.
+    It names the smallest start and the largest end for neighbouring partitions of a topic, in at most
+    ``pieces`` pieces, so the scan skips the row groups that hold only processed records.
     """
-    present = records.select("topic", "partition").distinct()
-    starts = present.join(subscriptions(log), "topic").join(latest_commits(log), _PART, "left")
-    # One row for each partition, with its groups' start offsets, meets the records in a single join.
-    groups = starts.groupBy("topic", "partition").agg(
-        F.collect_list(F.struct("group_id", F.col("committed_offset").alias("start"))).alias("groups"))
-    pending = F.filter("groups", lambda g: g["start"].isNull() | (F.col("offset") >= g["start"]))
-    return records.join(groups, ["topic", "partition"]).select(
+    ranges = ranges.where("from_offset < end_offset")
+    width = (ranges.agg(F.max("partition")).first()[0] or 0) // pieces + 1
+    rows = ranges.groupBy("topic", F.expr(f"partition div {width}")).agg(
+        F.min("partition").alias("first"), F.max("partition").alias("last"),
+        F.min("from_offset").alias("start"), F.max("end_offset").alias("end")).collect()
+    topics = {}
+    for r in rows:
+        topics.setdefault(r.topic, []).append(
+            F.col("partition").between(r.first, r.last) & (F.col("offset") >= r.start) & (F.col("offset") < r.end))
+    return reduce(or_, ((F.col("topic") == name) & reduce(or_, parts) for name, parts in topics.items()), F.lit(False))
+
+
+def records_in_ranges(ranges: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group, the records in its ranges. Each appears once for each group that has to read it."""
+    # One row for each partition, with its groups' ranges, meets the records in a single join.
+    groups = ranges.groupBy("topic", "partition").agg(
+        F.collect_list(F.struct("group_id", "from_offset", "end_offset")).alias("groups"))
+    pending = F.filter("groups", lambda g: (F.col("offset") >= g["from_offset"]) & (F.col("offset") < g["end_offset"]))
+    return records.where(may_be_pending(ranges)).join(groups, ["topic", "partition"]).select(
         *records.columns, F.explode(pending).alias("reader")).select("reader.group_id", *records.columns)

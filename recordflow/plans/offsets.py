@@ -44,14 +44,24 @@ def _bounds(spark: SparkSession, folder: str) -> DataFrame:
     return ops.partition_bounds(ops.union_coordinates(_topics(spark, folder)))
 
 
+def fixed_ranges(log: DataFrame, bounds: DataFrame, path: str) -> DataFrame:
+    """What every group has to read now, written down at ``path``, so that it stays the same however
+    many records arrive later."""
+    ops.read_ranges(log, bounds).write.parquet(path)
+    return log.sparkSession.read.parquet(path)
+
+
+def pending_records(spark: SparkSession, folder: str, ranges: DataFrame) -> DataFrame:
+    """Per group, the topic records in its ranges."""
+    columns = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    records = reduce(DataFrame.unionByName, [t.select(*columns) for t in _topics(spark, folder)])
+    return ops.records_in_ranges(ranges, records).select("group_id", *columns)
+
+
 def resume_from_committed_offsets(spark: SparkSession, folder: str, commits: str | None = None) -> DataFrame:
     """Per group, the topic records at or after its latest committed offset."""
-    records = reduce(DataFrame.unionByName, [
-        t.select("topic", "partition", "offset", "key", "value", "timestamp")
-        for t in _topics(spark, folder)
-    ])
-    rows = ops.records_to_resume(_log(spark, folder, commits), records)
-    return rows.select("group_id", "topic", "partition", "offset", "key", "value", "timestamp")
+    path = f"{run_folder(spark, 'resume')}/ranges"
+    return pending_records(spark, folder, fixed_ranges(_log(spark, folder, commits), _bounds(spark, folder), path))
 
 
 def committed_offsets_after_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,20 +93,27 @@ def commit_after_run(spark: SparkSession, folder: str, log_path: str) -> DataFra
     return append_positions(committed_offsets_after_run(spark, folder), _log(spark, folder, log_path), log_path)
 
 
+def commit_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the end-of-run commits to a new log and return the positions."""
+    return commit_after_run(spark, folder, f"{run_folder(spark, 'commits')}/{OFFSETS_TABLE}").select(*KEY, "committed_offset")
+
+
 def catch_up(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Deliver what every group has yet to read, then commit; one row for each partition it reads.
 
-    Records go to a new folder under ``output/delivered``, and commits to ``output/consumer_offsets``,
-    which the next run reads too. A run that fails before its commit is delivered again by the
-    next; commits name their run's folder in ``commit_metadata``, so a reader can tell them apart.
+    What the run reads is fixed first, at ``output/ranges``: records that arrive later are neither
+    delivered nor committed, and the next run delivers them. Records go to a new folder under
+    ``output/delivered``, and commits to ``output/consumer_offsets``, which the next run reads too. A
+    run that fails before its commit is delivered again by the next; commits name their run's folder
+    in ``commit_metadata``, so a reader can tell them apart.
     """
     commits, run = f"{output}/{OFFSETS_TABLE}", f"run={uuid.uuid4().hex}"
     log = _log(spark, folder, commits)
-    resume_from_committed_offsets(spark, folder, commits).write.parquet(f"{output}/delivered/{run}")
+    ranges = fixed_ranges(log, _bounds(spark, folder), f"{output}/ranges/{run}")
+    pending_records(spark, folder, ranges).write.parquet(f"{output}/delivered/{run}")
     delivered = spark.read.parquet(f"{output}/delivered/{run}").groupBy(*KEY).agg(F.count("*").alias("records"))
-    start = F.greatest(F.coalesce("committed_offset", "log_start"), "log_start")
-    report = ops.consumer_lag(log, _bounds(spark, folder)).join(delivered, KEY, "left").select(
-        *KEY, start.alias("from_offset"), F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+    report = ranges.join(delivered, KEY, "left").select(
+        *KEY, "from_offset", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.col("end_offset").alias("committed_offset"))
     report.write.parquet(f"{output}/reports/{run}")
     report = spark.read.parquet(f"{output}/reports/{run}")

@@ -63,13 +63,15 @@ def read_topic_stream(
     """A folder of topic dump files as a stream, oldest file first.
 
     Every file already in the folder is read (the earliest position), then each
-    new file as it lands. ``file_glob`` picks the files of one topic when the
-    folder holds several. A micro-batch takes files up to ``MAX_BATCH_BYTES``, or
+    new file as it lands. ``file_glob`` picks the tables of one topic when the
+    folder holds several, each a file or a folder of part files; it is an error
+    if there is none yet. A micro-batch takes files up to ``MAX_BATCH_BYTES``, or
     ``max_files_per_trigger`` files; the rest follows in the next ones.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        folder = f"{folder.rstrip('/')}/{file_glob.replace('.', '[.]')}"  # a pattern also where it names one file
+        read_topic(spark, folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from recordflow.cli import main
-from recordflow.plans import offsets, relay
+from recordflow.plans import join, offsets, person, relay
 from recordflow.streaming import jobs
 from recordflow.streaming import outputs as out
 from tests.helpers import bag
@@ -26,3 +29,30 @@ def test_stream_job_runs_until_idle_and_resumes(spark, data_dir, scratch):
     main(args)  # nothing new to read: the second run adds nothing
     got = out.read_output(spark, f"{scratch}/out", jobs.RECORDS, jobs.RECORD_SCHEMA)
     assert bag(got.drop("ts")) == bag(relay.relay_copy(spark, folder).drop("ts"))
+
+
+def test_a_stream_over_a_folder_of_part_files_equals_one_over_a_file(spark, data_dir, scratch):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/text_topic.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/parts/text_topic.parquet")
+    for job, name, schema in (("words", jobs.WORDS_WITH_A, jobs.WORD_SCHEMA), ("word-counts", jobs.WORD_COUNTS, jobs.COUNT_SCHEMA)):
+        rows = []
+        for source in (f"{data_dir}/sf0.001", f"{scratch}/parts"):
+            output = f"{scratch}/{job}{len(rows)}"
+            main([job, "--source", source, "--output", output, "--checkpoint", f"{output}/ck"])
+            rows.append(bag(out.read_output(spark, output, name, schema)))
+        assert rows[0] == rows[1] and rows[0]
+
+
+def test_a_stream_without_files_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        main(["relay", "--source", scratch, "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ck"])
+
+
+def test_current_people_and_join_repair(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    main(["current-people", "--tables", folder, "--output", f"{scratch}/people"])
+    assert bag(spark.read.parquet(f"{scratch}/people/people")) == bag(person.person_current_table(spark, folder))
+    main(["join", "--source", folder, "--output", f"{scratch}/join", "--checkpoint", f"{scratch}/ck"])
+    main(["repair-join", "--tables", folder, "--output", f"{scratch}/join"])
+    pairs = jobs.read_repaired_pairs(spark, f"{scratch}/join").drop("repaired")
+    assert bag(pairs) == bag(join.prefix_window_join(spark, folder))

@@ -70,7 +70,8 @@ def test_consumer_positions_match_brute_force(spark):
     bounds = ops.partition_bounds(ops.union_coordinates([topic_df]))
     assert bag(ops.consumer_lag(log_df, bounds)) == bag(lag)
     assert bag(ops.commits_at_end(log_df, bounds)) == bag(after)
-    got = ops.records_to_resume(log_df, topic_df).select("group_id", "topic", "partition", "offset")
+    ranges = ops.read_ranges(log_df, bounds)
+    got = ops.records_in_ranges(ranges, topic_df).select("group_id", "topic", "partition", "offset")
     assert bag(got) == bag(resume)
 
 
@@ -113,3 +114,62 @@ def test_a_second_catch_up_has_nothing_to_read(spark, data_dir, scratch):
     commits = f"{scratch}/consumer_offsets"
     assert plan.resume_from_committed_offsets(spark, folder, commits).count() == 0
     assert {r.lag for r in plan.consumer_lag(spark, folder, commits).collect()} == {0}
+
+
+def _topics_in_parts(spark, data_dir, scratch, table="text_topic"):
+    """The smallest tables, with one topic as a folder that takes further part files."""
+    from recordflow.sources.topics import ALL_TOPIC_TABLES, read_topic_table
+
+    folder = f"{scratch}/tables"
+    for name in (*ALL_TOPIC_TABLES, "consumer_offsets"):
+        source = f"{data_dir}/sf0.001/{name}.parquet"
+        (read_topic_table(spark, f"{data_dir}/sf0.001", name) if name == table else spark.read.parquet(source)
+         ).write.parquet(f"{folder}/{name}.parquet")
+    return folder, f"{folder}/{table}.parquet"
+
+
+def test_a_record_that_arrives_during_a_run_is_delivered_by_the_next(spark, data_dir, scratch, monkeypatch):
+    from recordflow.plans import offsets as plan
+    from recordflow.sources.topics import read_topic
+
+    folder, topic = _topics_in_parts(spark, data_dir, scratch)
+    last = max(read_topic(spark, topic).collect(), key=lambda r: (r.partition, r.offset))
+    late = spark.createDataFrame([(b"late", b"made up", *last[2:4], last.offset + 3, *last[5:])], TOPIC_SCHEMA)
+    commit = plan.append_positions
+
+    def commit_after_an_arrival(*args):
+        late.write.mode("append").parquet(topic)
+        return commit(*args)
+
+    monkeypatch.setattr(plan, "append_positions", commit_after_an_arrival)
+    first = plan.catch_up(spark, folder, f"{scratch}/out").collect()
+    monkeypatch.setattr(plan, "append_positions", commit)
+    second = [r for r in plan.catch_up(spark, folder, f"{scratch}/out").collect() if r.records]
+    readers = {r.group_id for r in first if r.topic == last.topic}
+    assert readers and {(r.group_id, r.topic, r.partition, r.records, r.committed_offset) for r in second} == {
+        (g, last.topic, last.partition, 1, last.offset + 4) for g in readers}
+    values = spark.read.parquet(f"{scratch}/out/delivered").where("key = X'6C617465'").select("group_id").collect()
+    assert sorted(r.group_id for r in values) == sorted(readers)
+
+
+def test_a_scan_skips_files_with_processed_records_only(spark, scratch):
+    rows = [(b"k", b"v", "t", p, 1000 * p + o, T0, 0, None) for p in range(3) for o in range(100)]
+    for start in range(0, 100, 10):
+        part = [r for r in rows if start <= r[4] % 1000 < start + 10]
+        for p in range(3):
+            spark.createDataFrame([r for r in part if r[3] == p], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(scratch)
+    records = spark.read.schema(TOPIC_SCHEMA).parquet(scratch)
+    ranges = spark.createDataFrame([("g", "t", 0, 95, 100), ("h", "t", 0, 70, 100), ("g", "t", 1, 1100, 1100), ("g", "t", 2, 2085, 2100)],
+                                   "group_id string, topic string, partition int, from_offset long, end_offset long")
+    read = records.where(ops.may_be_pending(ranges))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert read.count() == 45
+        plan = read.groupBy().count()
+        plan.collect()
+        scan = plan._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == 50  # five files of thirty
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert ops.records_in_ranges(ranges, records).count() == 5 + 30 + 15
+    assert read.sparkSession.range(1).where(ops.may_be_pending(ranges.where("topic = 'none'"))).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,16 @@ def test_archive_holds_each_produced_record_once(spark, scratch):
         archive.load_archive(rows.union(rows).union(logged), f"{scratch}/archive")
     found = archive.read_archive(spark, f"{scratch}/archive").select("topic", "offset", "sends")
     assert bag(found) == bag([("t", 0, 2), ("t", 2, 1), ("t", 3, 1), ("t", 4, 1), ("log", 0, 1), ("log", 1, 1)])
+
+
+def test_an_archive_loaded_in_portions_equals_one_load(spark, scratch):
+    draw = random.Random(4)
+    records = [(draw.choice(["k", "", None]), draw.choice(["v", "w", None]), draw.randint(0, 3)) for _ in range(80)]
+    rows = topic(spark, records).withColumn("timestampType", (F.col("offset") % 5 == 0).cast("int")).withColumn(
+        "headers", F.expr("if(offset % 7 < 4, filter(array(named_struct('key', string(null), 'value', binary('h'))), h -> offset % 7 < 2), null)"))
+    archive.load_archive(rows, f"{scratch}/whole")
+    for portion in draw.sample(range(4), 4) + [2]:
+        archive.load_archive(rows.where(F.col("offset") % 4 == portion), f"{scratch}/parts")
+    whole = bag(archive.read_archive(spark, f"{scratch}/whole"))
+    assert bag(archive.read_archive(spark, f"{scratch}/parts")) == whole and max(whole.values()) == 1
+    assert sum(row[-1] for row in whole) == len(records) > len(whole)
