@@ -1,20 +1,23 @@
-"""Main text of web pages, with the template of each host deduced from its pages.
-
-A page is cut into text blocks, each with its place: the path of elements around it and its number
-among the blocks of that path. Places and the texts at them are tokens, and tokens that occur on
-exactly the same pages of a host form a class. A text in the class of its own place stands there on
-every page that has the place, so it belongs to the template; what is left are the template's slots.
-Of the slots, those inside menus, adverts and the like are dropped by the elements around them.
+"""Main text of web pages, from the region in which the pages of a host hold their articles.
+
+Elements and their places on a page are tokens. Tokens that occur on exactly the same pages of a host
+form a class, and a class that is frequent enough describes a kind of page: its elements are nested in
+the same way on all of them. Of each class, the smallest element that holds most of the text, with text
+that differs between pages, is the slot for the article, and all text in that slot is kept. Only where a
+host has too few pages do the tags of the page itself decide. Menus, adverts and the like inside the
+slot are dropped by their tags and names.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,40 +34,74 @@ DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "f
 PAGE_ONLY = {"header"}
 #: A class, id or role marks such parts if it consists of these words only.
 DROPPED_WORDS = re.compile(
-    r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|popup|modal|"
+    r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|newsletter|subscri\w+|popup|modal|"
     r"overlay|shar(e|ing)|social|related|recommend\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
-    r"comments?|repl(y|ies)|disqus|respond|login|signup|search|pagination|pager|toolbar|complementary|"
-    r"contentinfo|dialog|hidden)")
-PAGE_ONLY_WORDS = re.compile(r"(header|masthead)")
+    r"comments?|repl(y|ies)|disqus|respond|login|signup|pagination|pager|toolbar|complementary|contentinfo|dialog|hidden)")
+PAGE_ONLY_WORDS = re.compile(r"(header|masthead|notices?|alert|search)")
 ARTICLE = {"article", "main"}
+LISTS = ("ul", "ol", "dl", "table")
+ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
+PROSE = {"p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"}
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Whether a block is kept, dropped, or in an article inside of something dropped.
 KEPT, OFF, WRAPPED = range(3)
-#: A text belongs to the template if its place exists on this many pages of the host and on half of them.
-LEAST_PAGES = 3
-#: Paths of an article's title, which stays even if all pages of a host have the same.
-TITLE = r"(^|/)(article|main)[./].*\bh1[^/]*$"
+#: A class describes a kind of page if it has this many pages, and this share of its host's.
+LEAST_PAGES, LEAST_SHARE = 3, 0.1
+
 
+@dataclass
+class Element:
+    tag: str
+    place: int
+    state: int = KEPT
+    in_article: bool = False
+    in_link: bool = False
+    start: tuple[int, ...] = (0, 0, 0, 0)
+    is_region: bool = False
+    children: Counter = field(default_factory=Counter)
 
-class Blocks(HTMLParser):
-    """Collects (path, text, linked characters, in an article, state) for each block of a page."""
+
+class Page(HTMLParser):
+    """Text blocks of a page, and the elements around them that may be the article's slot.
+
+    Everything about the elements around a tag lies on a stack, so the time is linear.
+    """
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = []  # tag, name in the path, state
-        self.blocks: list[tuple[str, str, int, bool, int]] = []
+        self.open, self.at = [Element("", 0)], defaultdict(list)
+        self.blocks: list[tuple[str, int, bool, bool]] = []  # text, state, in an article, mostly links
+        self.regions: list[tuple[int, ...]] = []  # place, first block, end, characters, content, headings
         self.parts: list[str] = []
         self.linked = 0
+        #: Running sums over the kept blocks; what an element holds is the difference between its ends.
+        self.so_far = (0, 0, 0, 0)  # blocks, characters, content, headings
         self.feed(page)
         self.close()
         self.end_block()
+        self.leave(1)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            path = "/".join(name for tag, name, _ in self.open if tag not in INLINE)
-            self.blocks.append((path, text, self.linked, any(tag in ARTICLE for tag, _, _ in self.open), self.open[-1][2] if self.open else KEPT))
+            top = self.open[-1]
+            block = next((e for e in reversed(self.open) if e.tag not in INLINE), top)
+            self.blocks.append((text, top.state, top.in_article, 2 * self.linked > len(text) and block.tag not in PROSE))
+            n, characters, content, headings = self.so_far
+            kept = top.state == KEPT
+            self.so_far = (n + 1, characters + kept * len(text), (content + kept * xxhash.xxh3_64_intdigest(text)) % (1 << 63),
+                           headings + (kept and bool(self.at["h1"])))
         self.parts, self.linked = [], 0
 
+    def leave(self, depth: int) -> None:
+        """Close all elements from this depth on."""
+        while len(self.open) > depth:
+            element = self.open.pop()
+            self.at[element.tag].pop()
+            n, characters, content, headings = (b - a for a, b in zip(element.start, self.so_far))
+            span = (element.start[0], element.start[0] + n)
+            if element.is_region and characters and (not self.regions or self.regions[-1][1:3] != span):
+                self.regions.append((element.place, *span, characters, content % (1 << 63), headings))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.parts.append(" ")
@@ -72,100 +109,118 @@ class Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-            for closing in ("p", tag if tag in {"li", "dt", "dd", "tr", "td", "th", "option"} else "p"):
-                places = [i for i, (name, _, _) in enumerate(self.open) if name == closing]
-                lists = [i for i, (name, _, _) in enumerate(self.open) if name in {"ul", "ol", "dl", "table"}]
-                if places and (closing == "p" or not lists or places[-1] > lists[-1]):
-                    del self.open[places[-1]:]
+            if self.at["p"]:
+                self.leave(self.at["p"][-1])
+            if tag in ITEMS and self.at[tag] and self.at[tag][-1] > max((self.at[x] or [0])[-1] for x in LISTS):
+                self.leave(self.at[tag][-1])
+        around = self.open[-1]
         marks = " ".join(v for k, v in attrs if k in {"class", "id", "role"} and v)
         names = [[w.lower() for w in WORDS.findall(name)] for name in marks.split()]
-        words = [w for name in names for w in name]
-        inside = any(name in ARTICLE for name, _, _ in self.open)
 
         def marked(pattern: re.Pattern) -> bool:
             return any(name and all(map(pattern.fullmatch, name)) for name in names)
 
-        state = self.open[-1][2] if self.open else KEPT
+        state, inside = around.state, around.in_article
         if state == OFF and tag in ARTICLE and not inside:
             state = WRAPPED
         elif tag in DROPPED or (tag not in {"html", "body"} and (inside or tag not in ARTICLE) and marked(DROPPED_WORDS)) or (
                 not inside and tag not in {"html", "body", *ARTICLE} and (tag in PAGE_ONLY or marked(PAGE_ONLY_WORDS))):
             state = OFF
-        self.open.append((tag, f"{tag}.{'.'.join(words)}" if words else tag, state))
+        name, place = ".".join([tag, *(w for n in names for w in n)]), 0
+        if tag not in INLINE:
+            place = xxhash.xxh3_64_intdigest(f"{name} {around.children[name]}", around.place) >> 1
+            around.children[name] += 1
+            around.is_region |= not around.in_article or around.tag in ARTICLE
+        self.at[tag].append(len(self.open))
+        self.open.append(Element(tag, place or around.place, state, inside or tag in ARTICLE, around.in_link or tag == "a", self.so_far))
 
     def handle_endtag(self, tag: str) -> None:
-        places = [i for i, (name, _, _) in enumerate(self.open) if name == tag]
         if tag not in INLINE:
             self.end_block()
-        if places:
-            del self.open[places[-1]:]
+        if self.at[tag]:
+            self.leave(self.at[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2] == OFF):
+        if self.open[-1].state != OFF:
             self.parts.append(data)
-            if any(name == "a" for name, _, _ in self.open):
-                self.linked += len(data.strip())
+            self.linked += self.open[-1].in_link * len(data.strip())
 
 
-def slots(page: str | None) -> list[dict]:
-    """The blocks of a page that may belong to its article, each with its place and text.
+def own_choice(blocks: list[tuple[str, int, bool, bool]]) -> list[bool]:
+    """Which blocks the page's own tags give as its article.
 
-    Blocks inside article or main elements come first; a page without them gives all its blocks
-    except those that are mostly links. Articles inside of something that would be dropped, such as
-    a wrapper named like a menu, count if they hold more text than the rest of such a page.
+    These are the blocks inside article or main elements, if they hold at least half of the text, and
+    otherwise all but lists of links. Articles inside of something that would be dropped, such as a
+    wrapper named like a menu, count if they hold more text than the rest of such a page.
     """
-    blocks = Blocks(page or "").blocks
-    wrapped = [b for b in blocks if b[4] == WRAPPED]
-    kept = [b for b in blocks if b[4] == KEPT]
-    chosen = [b for b in kept if b[3]] or max(
-        [b for b in kept if 2 * b[2] <= len(b[1])], wrapped, key=lambda part: sum(len(b[1]) for b in part))
-    seen: Counter = Counter()
-    rows = []
-    for path, text, *_ in chosen:
-        rows.append({"path": path, "number": seen[path], "text": text})
-        seen[path] += 1
-    return rows
-
-
-def page_slots(pages: DataFrame) -> DataFrame:
+    def size(chosen: list[bool]) -> int:
+        return sum(len(block[0]) for block, taken in zip(blocks, chosen) if taken)
+
+    kept = [state == KEPT for _, state, _, _ in blocks]
+    article = [taken and block[2] for block, taken in zip(blocks, kept)]
+    if any(article) and 2 * size(article) >= size(kept):
+        return article
+    return max([taken and not block[3] for block, taken in zip(blocks, kept)], [b[1] == WRAPPED for b in blocks], key=size)
+
+
+def parsed_pages(pages: DataFrame, with_text: bool) -> DataFrame:
+    """``page_id``, ``url``, the ``regions`` of each page, and its text ``blocks`` if asked for."""
+    regions = pa.list_(pa.struct([(name, pa.int64()) for name in ("place", "first", "end", "characters", "content", "headings")]))
+    blocks = pa.list_(pa.struct([("text", pa.string()), ("kept", pa.bool_()), ("chosen", pa.bool_())]))
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("path", pa.string()), ("number", pa.int32()), ("text", pa.string())]))
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(
-                    [slots(html.as_py()) for html in part.column(2)], kind)], ["page_id", "url", "slots"])
-
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html").mapInArrow(
-        parse, "page_id bigint, url string, slots array<struct<path:string,number:int,text:string>>")
+                parsed = [Page(html.as_py() or "") for html in part.column(2)]
+                columns = [pa.array([[dict(zip(("place", "first", "end", "characters", "content", "headings"), r)) for r in p.regions]
+                                     for p in parsed], regions)]
+                if with_text:
+                    columns.append(pa.array([[{"text": b[0], "kept": b[1] == KEPT, "chosen": c} for b, c in zip(
+                        p.blocks, own_choice(p.blocks))] for p in parsed], blocks))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns],
+                                                 ["page_id", "url", "regions", "blocks"][:2 + len(columns)])
+
+    schema = ("page_id bigint, url string, regions array<struct<place:bigint,first:bigint,end:bigint,characters:bigint,"
+              "content:bigint,headings:bigint>>") + with_text * ", blocks array<struct<text:string,kept:boolean,chosen:boolean>>"
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html").mapInArrow(parse, schema).withColumn(
+        "host", host_of(F.col("url")))
+
+
+def article_places(pages: DataFrame) -> DataFrame:
+    """For each ``host``, the ``places`` of the elements that hold the articles of its kinds of pages.
+
+    Equal pages of a host count once, so copies of one page are no template. A class needs a tenth of
+    its host's pages, so there are only some for each host.
+    """
+    whole = F.aggregate("regions", F.struct(F.lit(0).cast("long").alias("characters"), F.lit(0).cast("long").alias("headings")),
+                        lambda most, r: F.greatest(most, F.struct(r["characters"], r["headings"])))
+    different = saved(parsed_pages(pages, with_text=False).where(F.size("regions") > 0).select(
+        "host", F.xxhash64("regions").alias("page"), whole.alias("whole"), "regions").dropDuplicates(["host", "page"]))
+    tokens = different.select("host", "page", "whole", F.inline("regions")).groupBy("host", "place").agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page")).alias("vector"), F.sum("characters").alias("characters"),
+        (2 * F.sum("characters") > F.sum("whole.characters")).alias("is_most"),
+        (F.sum("headings") >= F.sum("whole.headings")).alias("has_headings"),
+        (F.min("content") < F.max("content")).alias("differs"))
+    slots = tokens.where(f"pages >= {LEAST_PAGES} and is_most and has_headings and differs").groupBy(
+        "host", "pages", "vector").agg(F.min_by("place", "characters").alias("place"))
+    hosts = different.groupBy("host").agg(F.count("*").alias("of"))
+    return slots.join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("of")).groupBy("host").agg(
+        F.collect_set("place").alias("places"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page, its blocks joined by spaces.
 
     Character references are decoded and white space inside a block becomes one space. A null or
-    empty page has an empty text. A page on which everything belongs to the template, such as one
-    of many copies, keeps all its slots. Repeated rows stay repeated; other columns are ignored.
+    empty page has an empty text. Repeated rows stay repeated; other columns are ignored.
     """
-    parsed = page_slots(pages).withColumn("host", host_of(F.col("url")))
-    # Equal pages of a host count once, or what only copies have would look like a template.
-    # Only hashes of places and texts are saved; the pages are parsed again at the end.
-    hashed = saved(parsed.select(F.xxhash64("host").alias("host"), "page_id", F.transform("slots", lambda s: F.struct(
-        F.xxhash64("host", s["path"], s["number"]).alias("place"), F.xxhash64(s["text"]).alias("content"))).alias("blocks")))
-    different = hashed.select("host", F.xxhash64("blocks").alias("page"), "blocks").dropDuplicates(["host", "page"])
-    tokens = different.select("host", "page", F.inline("blocks"))
-    vector = [F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page")).alias("vector")]
-    places = tokens.groupBy("host", "place").agg(*vector)
-    texts = tokens.groupBy("place", "content").agg(*vector).where(F.col("pages") >= LEAST_PAGES)
-    hosts = hashed.select("host", F.xxhash64("blocks").alias("page")).distinct().groupBy("host").agg(F.count("*").alias("of"))
-    template = (texts.join(places, ["place", "pages", "vector"]).join(hosts, "host")
-                .where("2 * pages >= of").select("place", "content"))
-    fixed = hashed.select("page_id", F.posexplode("blocks").alias("at", "block")).select("page_id", "at", "block.*").join(template, ["place", "content"]).groupBy("page_id").agg(F.collect_set("at").alias("fixed"))
-    free = F.filter("slots", lambda s, i: s["path"].rlike(TITLE) | ~F.array_contains(
-        F.coalesce("fixed", F.array().cast("array<int>")), i))
-    chosen = parsed.join(fixed, "page_id", "left").withColumn("free", free)
-    return chosen.select("page_id", "url", F.array_join(F.transform(
-        F.when(F.size("free") > 0, F.col("free")).otherwise(F.col("slots")), lambda s: s["text"]), " ").alias("text"))
+    found = F.filter("regions", lambda r: F.array_contains("places", r["place"]))
+    slot = F.array_min(F.transform(found, lambda r: F.struct((r["end"] - r["first"]).alias("n"), r["first"].alias("first"))))
+    in_slot = F.filter("blocks", lambda b, i: b["kept"] & (i >= F.col("slot.first")) & (i < F.col("slot.first") + F.col("slot.n")))
+    own = F.filter("blocks", lambda b: b["chosen"])
+    return parsed_pages(pages, with_text=True).join(article_places(pages), "host", "left").withColumn("slot", slot).select(
+        "page_id", "url", F.array_join(F.transform(F.when(F.col("slot").isNotNull(), in_slot).otherwise(own), lambda b: b["text"]), " ").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
