@@ -23,6 +23,9 @@ SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
 #: Special tokens are held as code points that valid text cannot have.
 FIRST_SPECIAL = 0xD800
 SLICE = 1 << 19
+#: Bytes of a word beyond which it is merged by itself.
+LONG_WORD = 64
+NO_PAIR = 1 << 62
 #: Suffixes that stay with an apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 BASE = 0x2545F4914F6CDD1D
@@ -69,6 +72,37 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(256 + others.index(b)) for b in range(256)]
 
 
+class Pairs:
+    """What pairs of ids merge to, for many pairs at once: rank << 32 | merged id, so the least comes first.
+
+    A pair has its place in a hash table; the few whose place was taken are in a second one, in which
+    all places differ.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values = keys, values
+        rows, self.tables, draw = np.arange(len(keys)), [], np.random.default_rng(1)
+        while len(rows):
+            factor, shift = draw.integers(1 << 62, 1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1), np.uint64(44)
+            places, first = np.unique((keys[rows] * factor) >> shift, return_index=True)
+            if self.tables and len(first) < len(rows):
+                continue
+            table = np.full(1 << 20, len(keys), np.int32)
+            table[places] = rows[first]
+            self.tables.append((factor, shift, table))
+            rows = np.delete(rows, first)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = np.atleast_1d(left).astype(np.uint64) << np.uint64(32) | np.atleast_1d(right).astype(np.uint64)
+        merged = np.full(len(keys), NO_PAIR)
+        for factor, shift, table in self.tables:
+            rows = table[(keys * factor) >> shift]
+            at = np.flatnonzero(rows < len(self.keys))
+            at = at[self.keys[rows[at]] == keys[at]]
+            merged[at] = self.values[rows[at]]
+        return merged
+
+
 class Vocabulary:
     """Ids, merges and special tokens of a vocabulary file's content."""
 
@@ -79,36 +113,53 @@ class Vocabulary:
         self.strings = [""] * (1 + max(*ids.values(), *self.special.values()))
         for token, number in (*ids.items(), *self.special.items()):
             self.strings[number] = token
-        self.inner = [ids[c] for c in byte_characters()]
-        self.last = [ids[c + end] for c in byte_characters()]
-        # A pair's key is left << 32 | right; its value is rank << 32 | merged id, so the least comes first.
-        self.merges = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b]
-                       for rank, (a, b) in enumerate(data["model"]["merges"])}
-        self.memory: dict[str, list[int]] = {}  # merged words, for all tasks of a worker
-
-    def merge(self, word: str) -> list[int]:
-        """Ids of one word: the pair of lowest rank is merged, leftmost first, until none is left."""
-        data = word.encode()
-        ids = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-        if len(ids) > 200:
-            return self.merge_long(ids)
-        none, find = 1 << 62, self.merges.get
-        ranks = [find(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            ids[i] = best & 0xFFFFFFFF
-            del ids[i + 1], ranks[i]
-            if i:
-                ranks[i - 1] = find(ids[i - 1] << 32 | ids[i], none)
-            if i < len(ranks):
-                ranks[i] = find(ids[i] << 32 | ids[i + 1], none)
-        return ids
+        self.inner = np.array([ids[c] for c in byte_characters()])
+        self.last = np.array([ids[c + end] for c in byte_characters()])
+        merges = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b] for rank, (a, b) in enumerate(data["model"]["merges"])}
+        self.pairs = Pairs(np.fromiter(merges, np.uint64), np.fromiter(merges.values(), np.int64))
+
+    def merge(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many words at once, given as their bytes in a row and how many each has.
+
+        In each round every word merges its pair of lowest rank, the leftmost one, until it has none
+        left. Returns the words in the order in which they were done, how many ids each has, and the ids.
+        """
+        ids, ends = self.inner[data], np.cumsum(sizes)
+        ids[ends - 1] = self.last[data[ends - 1]]
+        words, n, done = np.arange(len(sizes)), sizes.copy(), []
+        if (long := n > LONG_WORD).any():
+            parts = np.split(ids, ends[:-1])
+            done = [([w], [len(merged)], merged) for w in np.flatnonzero(long) for merged in [self.merge_long(parts[w].tolist())]]
+            ids, words, n = ids[np.repeat(~long, n)], words[~long], n[~long]
+        values = np.full(len(ids), NO_PAIR)
+        values[:-1] = self.pairs(ids[:-1], ids[1:])
+        values[np.cumsum(n) - 1] = NO_PAIR
+        while len(words):
+            best = np.minimum.reduceat(values, np.cumsum(n) - n)
+            ready = best == NO_PAIR
+            if ready.any():
+                taken = np.repeat(ready, n)
+                done.append((words[ready], n[ready], ids[taken]))
+                ids, values, words, n, best = ids[~taken], values[~taken], words[~ready], n[~ready], best[~ready]
+            equal = np.flatnonzero(values == np.repeat(best, n))
+            at = equal[np.searchsorted(equal, np.cumsum(n) - n)]
+            ids[at] = best & 0xFFFFFFFF
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, values, n = ids[keep], values[keep], n - 1
+            at, ends = at - np.arange(len(at)), np.cumsum(n)
+            values[at] = NO_PAIR
+            left, right = at[at > ends - n] - 1, at[at + 1 < ends]
+            changed = np.concatenate([left, right])
+            values[changed] = self.pairs(ids[changed], ids[changed + 1])
+        return tuple(np.concatenate(parts).astype(np.int64) for parts in zip(*done)) if done else (np.zeros(0, np.int64),) * 3
 
     def merge_long(self, ids: list[int]) -> list[int]:
-        """The same merges with a heap of pairs, for words of any length."""
-        find, end = self.merges.get, len(ids)
+        """The same merges with a heap of pairs, for one word of any length."""
+        end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [(m, i, ids[i], ids[i + 1]) for i in range(end - 1) if (m := find(ids[i] << 32 | ids[i + 1])) is not None]
+        heap = [(m, i, a, b) for i, (m, a, b) in enumerate(zip(self.pairs(np.array(ids[:-1]), np.array(ids[1:])).tolist(), ids, ids[1:]))
+                if m != NO_PAIR]
         heapq.heapify(heap)
         while heap:
             merged, i, left, right = heapq.heappop(heap)
@@ -119,10 +170,16 @@ class Vocabulary:
             if after[j] < end:
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < end and (m := find(ids[a] << 32 | ids[b])) is not None:
+                if a >= 0 and b < end and (m := int(self.pairs(ids[a], ids[b])[0])) != NO_PAIR:
                     heapq.heappush(heap, (m, a, ids[a], ids[b]))
         return [i for i in ids if i >= 0]
 
+    def merge_words(self, words: list[str]) -> dict[str, list[int]]:
+        """The ids of each word."""
+        data = [word.encode() for word in words]
+        order, counts, ids = self.merge(np.frombuffer(b"".join(data), np.uint8), np.array([len(d) for d in data], np.int64))
+        return {words[w]: part.tolist() for w, part in zip(order, np.split(ids, np.cumsum(counts)[:-1]))}
+
 
 @lru_cache(2)
 def vocabulary(content: str) -> Vocabulary:
@@ -147,13 +204,40 @@ class Words:
         mixed = (points + np.uint64(0x9E3779B9)) * np.uint64(0xD6E8FEB86659FD93)
         np.cumsum((mixed ^ (mixed >> np.uint64(32))) * up[:len(points)], out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * down[starts]
-        self.which, different = pd.factorize(hashes)
-        first = np.zeros(len(different), np.int64)
-        first[self.which[::-1]] = np.arange(len(hashes))[::-1]
+        self.which, first = self.grouped(hashes)
+        if not self.equal_within_groups(points, starts, ends, first):
+            self.which, first = self.grouped(np.array([self.text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], object))
         self.points, self.starts, self.ends = points, starts[first], ends[first]
         limits = np.flatnonzero(points == 10)
         self.bounds = np.concatenate([[0], np.searchsorted(starts, limits)])
 
+    @staticmethod
+    def grouped(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The group of each word, and the first word of each group."""
+        which, different = pd.factorize(names)
+        first = np.zeros(len(different), np.int64)
+        first[which[::-1]] = np.arange(len(names))[::-1]
+        return which, first
+
+    def equal_within_groups(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> bool:
+        """Whether all words of a group have the same characters: different words may have one hash."""
+        sizes, model = ends - starts, first[self.which]
+        if (sizes != sizes[model]).any():
+            return False
+        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return bool((points[places] == points[places + np.repeat(starts[model] - starts, sizes)]).all())
+
+    def bytes(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The UTF-8 bytes of some words in a row, and how many each has."""
+        sizes = self.ends[chosen] - self.starts[chosen]
+        ends = np.cumsum(sizes)
+        points = self.points[np.arange(sizes.sum()) + np.repeat(self.starts[chosen] - ends + sizes, sizes)]
+        data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+        if len(data) > len(points):
+            before = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
+            sizes = before[ends] - before[ends - sizes]
+        return data, sizes
+
     def join_contractions(self, kinds: np.ndarray, begins: np.ndarray) -> None:
         """A word that starts with an apostrophe takes one of the ``CONTRACTIONS`` with it."""
         at = self.text.find("'")
@@ -166,9 +250,6 @@ class Words:
                         break
             at = self.text.find("'", at + 1)
 
-    def strings(self) -> list[str]:
-        return [self.text[a:b] for a, b in zip(self.starts.tolist(), self.ends.tolist())]
-
 
 def normalised(text: str, special: dict[str, int]) -> str:
     """Composed lower-case text on one line; sigma has one lower-case form here."""
@@ -201,38 +282,30 @@ class Encoder:
     """Encodes texts; ``lookup`` may resolve words from a lexicon before the rest are merged.
 
     ``lookup`` gets the ``Words`` and returns (known, counts, ids): which words it knows, how many
-    ids each has, and their ids in a row. The vocabulary remembers up to ``remembered`` merged words.
+    ids each has, and their ids in a row.
     """
 
-    def __init__(self, vocab: Vocabulary, lookup: Callable | None = None, remembered: int = 200_000):
-        self.vocab, self.lookup, self.remembered, self.memory = vocab, lookup, remembered, vocab.memory
-        self.numbers = list(vocab.special.values())
-
-    def resolve(self, word: str) -> list[int]:
-        ids = self.memory.get(word)
-        if ids is None:
-            if FIRST_SPECIAL <= ord(word[0]) < 0xE000:
-                return [self.numbers[ord(word[0]) - FIRST_SPECIAL]]
-            if len(self.memory) >= self.remembered:
-                self.memory.clear()
-            ids = self.memory[word] = self.vocab.merge(word)
-        return ids
+    def __init__(self, vocab: Vocabulary, lookup: Callable | None = None):
+        self.vocab, self.lookup = vocab, lookup
+        self.numbers = np.array([*vocab.special.values()], np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row (int32), and where each text's begin and the last ends."""
         words = Words(texts, self.vocab.special)
-        counts, known, ids = np.zeros(len(words.starts), np.int64), None, []
+        marks = words.points[words.starts]
+        special = (marks >= FIRST_SPECIAL) & (marks < 0xE000)
+        rest, parts = ~special, [(np.flatnonzero(special), np.ones(special.sum(), np.int64), self.numbers[marks[special] - FIRST_SPECIAL])]
         if self.lookup:
             known, counts, found = self.lookup(words)
-            ids.append(found)
-        order = np.arange(len(counts)) if known is None else np.concatenate([np.flatnonzero(known), np.flatnonzero(~known)])
-        rest = order if known is None else np.flatnonzero(~known)
-        merged = [self.resolve(words.text[a:b]) for a, b in zip(words.starts[rest].tolist(), words.ends[rest].tolist())]
-        counts[rest] = [len(m) for m in merged]
-        ids.append(np.fromiter((i for m in merged for i in m), np.int32))
-        flat, places = np.concatenate(ids), np.zeros(len(counts), np.int64)
-        places[order] = np.cumsum(counts[order]) - counts[order]
+            parts.append((np.flatnonzero(known), counts[known], found))
+            rest &= ~known
+        chosen = np.flatnonzero(rest)
+        order, counts, ids = self.vocab.merge(*words.bytes(chosen))
+        parts.append((chosen[order], counts, ids))
+        order, sizes, flat = (np.concatenate(column) for column in zip(*parts))
+        counts, places = np.zeros(len(marks), np.int64), np.zeros(len(marks), np.int64)
+        counts[order], places[order] = sizes, np.cumsum(sizes) - sizes
         each = counts[words.which]
         ends = np.concatenate([[0], np.cumsum(each)])
         picked = np.repeat(places[words.which] - ends[:-1], each) + np.arange(ends[-1])
-        return flat[picked], ends[words.bounds]
+        return flat.astype(np.int32)[picked], ends[words.bounds]

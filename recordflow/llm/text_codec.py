@@ -162,7 +162,7 @@ def ship_lexicon(docs: DataFrame, content: str, size: int = LEXICON_WORDS, text_
     top = counts.where(F.col("k") >= least).select("word").collect()
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    np.save(path, compile_lexicon({row["word"]: vocab.merge(row["word"]) for row in top}))
+    np.save(path, compile_lexicon(vocab.merge_words([row["word"] for row in top])))
     docs.sparkSession.sparkContext.addFile(path)
     return name
 
