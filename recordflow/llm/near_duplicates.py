@@ -20,8 +20,8 @@ from recordflow.llm.components import connected_components
 from recordflow.llm.frames import read_table, saved
 
 #: Collections on each side, and minhashes in each value. At a similarity of 0.85 a pair meets in
-#: some table with probability 0.9997, at 0.8 with 0.998; two such links lead around a missed one.
-COLLECTIONS, VALUES = 7, 2
+#: some table with probability 0.9996, at 0.8 with 0.997, at 0.2 with 0.005 and at 0.1 with 0.0001.
+COLLECTIONS, VALUES = 9, 3
 #: Shingles that one task compares at a time; larger clusters are cut into parts.
 LARGEST_GROUP = 2_000_000
 
@@ -78,10 +78,17 @@ def signatures(docs: DataFrame, width: int, id_column: str, text_column: str) ->
 
 
 def candidate_links(signed: DataFrame) -> DataFrame:
-    """Links from the documents that meet in a table to the smallest of them."""
-    keys = F.array(*(F.xxhash64(F.lit(i * COLLECTIONS + j), F.get("values", F.lit(i)), F.get("values", F.lit(COLLECTIONS + j)))
-                     for i in range(COLLECTIONS) for j in range(COLLECTIONS)))
-    tables = signed.select("doc", F.explode(keys).alias("key"))
+    """Links from the documents that meet in a table to the smallest of them.
+
+    A value that only one document has can meet nothing, so just the others are combined to keys.
+    """
+    values = signed.select("doc", F.posexplode("values").alias("place", "value"))
+    shared = values.groupBy("place", "value").agg(F.count("*").alias("n")).where("n > 1")
+    combined = values.join(shared, ["place", "value"], "left_semi").groupBy("doc").agg(
+        F.collect_list(F.struct("place", "value")).alias("all")).select(
+        "doc", *(F.filter("all", lambda v: (v["place"] < COLLECTIONS) == left).alias(name) for name, left in (("left", True), ("right", False))))
+    keys = F.flatten(F.transform("left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))
+    tables = combined.select("doc", F.explode(keys).alias("key"))
     smallest = tables.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     return tables.join(smallest.select("key", "first"), "key").where("doc != first").select("doc", "first").distinct()
 
