@@ -17,6 +17,8 @@ from recordflow.llm.frames import read_table, saved, words
 BITS = 128
 #: A term weighs as much as it has characters, up to this many: long terms say more about a text.
 LARGEST_WEIGHT = 16
+#: The columns that name a document.
+NAME = ["id", "row"]
 LOW_LANES = 0x0000000100000001
 
 
@@ -29,7 +31,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str) -> DataFra
     """
     pairs = F.arrays_zip("_words", F.slice("_words", F.lit(2), F.greatest(F.size("_words"), F.lit(1))).alias("_next"))
     characters = F.length("_words") + F.coalesce(F.length("_next"), F.lit(0))
-    weight = F.coalesce(F.least(characters, F.lit(LARGEST_WEIGHT)), F.lit(0)).cast("long")
+    weight = F.least(F.coalesce(characters, F.lit(0)), F.lit(LARGEST_WEIGHT)).cast("long")
     terms = (texts.select(*keys, words(F.coalesce(F.col(text_column), F.lit(""))).alias("_words"))
              .select(*keys, F.inline_outer(pairs))
              .select(*keys, weight.alias("_weight"), F.xxhash64("_words", "_next").alias("_a"),
@@ -82,50 +84,68 @@ def within_radius(queries: DataFrame, all_prints: DataFrame, radius: int = 4) ->
     return left.join(right, near).select("query.high", "query.low", "other").distinct()
 
 
-def with_next(docs: DataFrame, rows_per_block: int = 1000) -> tuple[DataFrame, Column]:
-    """Documents cut into blocks of neighbouring ids, each block ended by its next document.
+def named_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` (null: empty) with a name for each document: ``id`` and ``row``.
 
-    The last document is followed by the first. Returns ``block``, ``guest``, ``doc_id``, ``text``
-    (null: empty), where ``guest`` marks the copy of the next block's first document, and the window
-    in which a lead gives every document's successor. Texts are shuffled once, by block.
+    Rows that repeat an id and its text have one name; a null id sorts before all others.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, (high - low + 1) * rows_per_block // n) if n else 1
-    blocked = docs.withColumn("block", F.expr(f"doc_id div {width}L"))
-    firsts = blocked.groupBy("block").agg(F.min(F.struct("doc_id", "text")).alias("first"))
-    before = blocked.groupBy("block").agg(F.count("*")).select("block", F.coalesce(
-        F.lag("block").over(Window.orderBy("block")), F.expr(f"{high or 0}L div {width}L")).alias("previous"))
-    guests = firsts.join(before, "block").select(
-        F.col("previous").alias("block"), F.lit(True).alias("guest"), "first.doc_id", "first.text")
-    rows = blocked.select("block", F.lit(False).alias("guest"), "doc_id", "text").unionByName(guests)
-    return rows, Window.partitionBy("block").orderBy("guest", "doc_id")
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).cast("long").alias("id"),
+                       F.xxhash64(F.col("doc_id").isNotNull(), text).alias("row"), text.alias("text"))
+
+
+def neighbours(named: DataFrame) -> DataFrame:
+    """For each document, the names of the one ``before`` it, with half of its length, and ``after`` it.
+
+    The last document is followed by the first. Only names are sorted, in ranges of about equal size,
+    however far apart the ids are; the ends of the ranges are then looked up in their neighbours.
+    """
+    entry = F.struct(*NAME, "half")
+    ranges = saved(named.select(*NAME, F.floor(F.length("text") / 2).cast("int").alias("half")).distinct()
+                   .repartitionByRange(*NAME).withColumn("range", F.spark_partition_id()))
+    ends = ranges.groupBy("range").agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
+    order, all_ranges = Window.orderBy("range"), Window.partitionBy()
+    around = ends.select("range", F.coalesce(F.lag("last").over(order), F.max("last").over(all_ranges)).alias("last"),
+                         F.coalesce(F.lead("first").over(order), F.min("first").over(all_ranges)).alias("first"))
+    inside = Window.partitionBy("range").orderBy(*NAME)
+    return ranges.join(around, "range").select(*NAME, F.coalesce(F.lag(entry).over(inside), "last").alias("before"),
+                                               F.coalesce(F.lead(entry).over(inside), "first").alias("after"))
+
+
+def edited_documents(named: DataFrame, around: DataFrame) -> DataFrame:
+    """Each named ``text`` with its ``edited`` copy: the second half replaced by the start of the next document.
+
+    Texts are shuffled by name, and their beginnings once more to the document before them.
+    """
+    starts = named.join(around, NAME).select("before.id", "before.row", F.substring("text", F.lit(1), F.col("before.half")).alias("start"))
+    kept = F.length("text") - F.floor(F.length("text") / 2).cast("int")
+    return named.join(starts.groupBy(*NAME).agg(F.any_value("start").alias("start")), NAME).select(
+        *NAME, "text", F.concat(F.substring("text", F.lit(1), kept), "start").alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness.
 
-    The edited copy replaces the document's second half by the start of the next document.
-    ``near_documents`` counts, for every twentieth id, the other documents whose fingerprint lies
-    within 4 bits; it is null for the rest. Everything up to the fingerprints happens inside the
-    blocks of neighbouring ids, after one shuffle of the texts.
+    The edited copy replaces the document's second half by the start of the next document, in the
+    order of ids; documents that share an id are ordered by a hash of their text. ``near_documents``
+    counts, for every twentieth id, the other documents whose fingerprint lies within 4 bits; it is
+    null for the rest. Null texts are empty, rows with a null id count too, and repeated rows stay.
     """
-    rows, order = with_next(read_table(spark, folder, "documents"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
-                      F.substring(F.lead("text").over(order), F.lit(1), half))
-    variants = (rows.withColumn("edited", edited).select("block", "guest", "doc_id", F.inline(F.array(
+    named = named_documents(read_table(spark, folder, "documents"))
+    around = saved(neighbours(named))
+    variants = edited_documents(named, around).select(*NAME, F.inline(F.array(
         F.struct(F.lit(False).alias("changed"), F.col("text").alias("version")),
-        F.struct(F.lit(True).alias("changed"), F.col("edited").alias("version")))))
-        .where("not (guest and changed)")
-        .select("*", F.length("version").cast("long").alias("n"), F.sha2("version", 256).alias("sha256")))
-    prints = fingerprints(variants, ["block", "guest", "doc_id", "changed", "n", "sha256"], "version")
-    both = prints.groupBy("block", "guest", "doc_id").agg(
+        F.struct(F.lit(True).alias("changed"), F.col("edited").alias("version"))))).select(
+        "*", F.length("version").cast("long").alias("n"), F.sha2("version", 256).alias("sha256"))
+    prints = fingerprints(variants, [*NAME, "changed", "n", "sha256"], "version")
+    both = saved(prints.groupBy(*NAME).agg(
         *(F.max(F.when(F.col("changed") == changed, F.col(column))).alias(name) for changed, column, name in (
             (False, "n", "n_chars"), (False, "high", "high"), (False, "low", "low"),
-            (True, "sha256", "edited_sha256"), (True, "high", "edited_high"), (True, "low", "edited_low"))))
-    done = saved(both.select("*", F.lead("high").over(order).alias("next_high"), F.lead("low").over(order).alias("next_low"))
-                 .where("not guest"))
+            (True, "sha256", "edited_sha256"), (True, "high", "edited_high"), (True, "low", "edited_low")))))
+    following = around.select(*NAME, F.col("after.id").alias("next_id"), F.col("after.row").alias("next_row")).join(
+        both.select(F.col("id").alias("next_id"), F.col("row").alias("next_row"), F.col("high").alias("next_high"),
+                    F.col("low").alias("next_low")), ["next_id", "next_row"])
+    done = saved(named.select("doc_id", *NAME).join(both, NAME).join(following, NAME))
     return describe(done, counted_within_radius(done, F.col("doc_id") % 20 == 0))
 
 
