@@ -10,6 +10,11 @@ when all of them are written does it append one row to the commit log
 committed attempt, so an output read back holds every micro-batch exactly
 once. Nothing is ever overwritten or deleted: an unfinished attempt stays where
 it is and is simply never read.
+
+A long-running stream leaves many small files. ``merge_batches`` writes the rows
+of many micro-batches into few files, and one row in ``<output>/_merged/<name>``
+then puts the merged folder in the place of theirs. Readers that began before go
+on with the old files.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +34,8 @@ from recordflow.operators.sizing import broadcast_if_small
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 COMMITS = "_committed"
+#: Merges have a log of their own for each output: Spark jobs that append to one folder at the same time disturb each other.
+MERGES = "_merged"
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("stream", T.StringType()),
@@ -36,6 +43,11 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField(ATTEMPT_COLUMN, T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
+# A merge holds the rows of the micro-batches from first_batch to batch_id.
+_MERGE_SCHEMA = T.StructType(_COMMIT_SCHEMA.fields + [
+    T.StructField("first_batch", T.LongType()),
+    T.StructField("merged_rows", T.LongType()),
+])
 
 
 def nothing_there(error: AnalysisException) -> bool:
@@ -72,32 +84,61 @@ class BatchAttempt:
 
     def commit(self) -> None:
         """Record that every output of this attempt is complete."""
-        row = [(self.stream, self.batch_id, self.attempt)]
-        (self.spark.createDataFrame(row, "stream string, batch_id long, attempt string")
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(f"{self.root}/{COMMITS}"))
+        row = [(self.stream, self.batch_id, self.attempt, None)]
+        _append(self.spark.createDataFrame(row, _COMMIT_SCHEMA), f"{self.root}/{COMMITS}")
+
+    def commit_merge(self, name: str, first_batch: int, rows: int) -> None:
+        """Let this attempt stand for one output's micro-batches from ``first_batch`` to its own."""
+        row = [(self.stream, self.batch_id, self.attempt, None, first_batch, rows)]
+        _append(self.spark.createDataFrame(row, _MERGE_SCHEMA), f"{self.root}/{MERGES}/{name}")
+
+
+def _append(row: DataFrame, path: str) -> None:
+    row.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
 
 
-def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """The attempt that counts for each (stream, micro-batch): the last one committed."""
+def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if not nothing_there(error):
             raise
-        return spark.createDataFrame([], _COMMIT_SCHEMA).select(ATTEMPT_COLUMN)
-    return (log.groupBy("stream", BATCH_COLUMN)
-            .agg(F.max_by(ATTEMPT_COLUMN, "committed_at").alias(ATTEMPT_COLUMN))
-            .select(ATTEMPT_COLUMN))
+        return spark.createDataFrame([], schema)
+
+
+def committed_attempts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The attempts and merges that count for one output; ``merged_rows`` is null for attempts.
+
+    Of each (stream, micro-batch) that is the last attempt committed, unless a merge covers the
+    micro-batch. A merge reaches up to the newest micro-batch of its time, so it counts unless a
+    later one, which reaches at least as far, also starts no later.
+    """
+    batches = (_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA).groupBy("stream", BATCH_COLUMN)
+               .agg(F.max_by(ATTEMPT_COLUMN, "committed_at").alias(ATTEMPT_COLUMN), F.max("committed_at").alias("committed_at"))
+               .withColumns({"first_batch": F.col(BATCH_COLUMN), "merged_rows": F.lit(None).cast("long")}))
+    newest_first = Window.partitionBy("stream").orderBy(
+        F.desc(BATCH_COLUMN), F.col("merged_rows").isNull(), "first_batch", F.desc("committed_at"), ATTEMPT_COLUMN)
+    covered_from = F.min("first_batch").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (batches.unionByName(_log(spark, f"{root}/{MERGES}/{name}", _MERGE_SCHEMA))
+            .withColumn("covered_from", covered_from)
+            .where(F.col("covered_from").isNull() | (F.col("first_batch") < F.col("covered_from"))).drop("covered_from"))
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
                 fmt: str = "parquet") -> DataFrame:
     """All committed micro-batches of one output, without the folder columns.
 
-    An output no micro-batch has committed yet reads as empty. The commit log
-    has one row per micro-batch attempt; it is broadcast when a count proves
-    it small.
+    An output no micro-batch has committed yet reads as empty.
+    """
+    return _rows_of(spark, root, name, schema, fmt, committed_attempts(spark, root, name))
+
+
+def _rows_of(spark: SparkSession, root: str, name: str, schema: T.StructType, fmt: str, attempts: DataFrame) -> DataFrame:
+    """The rows that the given attempts wrote to one output.
+
+    Spark lists a folder's files when the frame is made. ``attempts`` is made first, so the files of
+    every attempt in it are complete by then. It has one row per micro-batch, and is broadcast when
+    a count proves it small.
     """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType()),
                                          T.StructField(ATTEMPT_COLUMN, T.StringType())])
@@ -107,10 +148,36 @@ def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
         if not nothing_there(error):
             raise
         return spark.createDataFrame([], schema)
-    counted = broadcast_if_small(committed_attempts(spark, root))
+    counted = broadcast_if_small(attempts.select(ATTEMPT_COLUMN))
     return df.join(counted, ATTEMPT_COLUMN, "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
+def merge_batches(spark: SparkSession, root: str, stream: str, name: str, schema: T.StructType,
+                  fmt: str = "parquet", partition_by: str | None = None) -> bool:
+    """Write the small files of a stream's output again as few large ones; whether there were any.
+
+    The stream and its readers may go on meanwhile, but only one merge of an output may run at a
+    time. It takes the micro-batches since the last merge, and an earlier merge only once they have
+    as many rows. So each row is rewritten about log(rows) times, and about log(rows) merged folders
+    remain. A merge that is cut off has changed nothing for readers.
+    """
+    live = committed_attempts(spark, root, name).where(F.col("stream") == stream)
+    new = live.where(F.col("merged_rows").isNull())
+    first, last = new.agg(F.min(BATCH_COLUMN), F.max(BATCH_COLUMN)).first()
+    if first is None:
+        return False
+    rows = _rows_of(spark, root, name, schema, fmt, new).count()
+    for earlier in live.where(F.col("merged_rows").isNotNull()).orderBy(F.desc(BATCH_COLUMN)).collect():
+        if earlier.merged_rows > rows:
+            break
+        first, rows = earlier.first_batch, rows + earlier.merged_rows
+    together = _rows_of(spark, root, name, schema, fmt, live.where(F.col("first_batch") >= first))
+    attempt = BatchAttempt(spark, root, stream, last)
+    attempt.write(together.hint("rebalance"), name, fmt, partition_by)
+    attempt.commit_merge(name, first, rows)
+    return True
+
+
 def read_part(spark: SparkSession, root: str, name: str, column: str, value: str,
               schema: T.StructType) -> DataFrame:
     """One subfolder of a partitioned output (``column=value``) over all committed micro-batches."""

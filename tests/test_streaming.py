@@ -242,6 +242,44 @@ def test_batch_that_fails_midway_is_replayed_once(spark, scratch, monkeypatch):
     assert out.read_output(spark, run, jobs.LOG, jobs.LINE_SCHEMA, fmt="text").count() == 40
 
 
+def test_merged_batches_hold_the_same_rows_in_few_files(spark, scratch, monkeypatch):
+    def write(batch_id, values):
+        attempt = out.BatchAttempt(spark, scratch, "s", batch_id)
+        attempt.write(spark.createDataFrame([(v,) for v in values], jobs.LINE_SCHEMA).repartition(3), "lines")
+        attempt.commit()
+
+    def read():
+        return out.read_output(spark, scratch, "lines", jobs.LINE_SCHEMA)
+
+    def merge():
+        return out.merge_batches(spark, scratch, "s", "lines", jobs.LINE_SCHEMA)
+
+    assert not merge()
+    expected = []
+    for batch_id in range(7):
+        values = [f"{batch_id}:{i}" for i in range(5)] + ["same", None]
+        write(batch_id, values)
+        expected += values
+        if batch_id in (2, 3, 5):
+            before = read()
+            assert merge() and not merge()
+            assert bag(before) == bag(read()) == bag([(v,) for v in expected])
+    write(1, [f"1:{i}" for i in range(5)] + ["same", None])  # a micro-batch that Spark runs again
+    assert bag(read()) == bag([(v,) for v in expected])
+
+    with monkeypatch.context() as cut_off:
+        def fail(*_):
+            raise RuntimeError("made-up failure before the merge is committed")
+        cut_off.setattr(out.BatchAttempt, "commit_merge", fail)
+        with pytest.raises(RuntimeError):
+            merge()
+    assert bag(read()) == bag([(v,) for v in expected])
+    assert merge()
+    assert bag(read()) == bag([(v,) for v in expected])
+    live = out.committed_attempts(spark, scratch, "lines").orderBy("first_batch").collect()
+    assert [(a.first_batch, a.batch_id, a.merged_rows) for a in live] == [(0, 5, 42), (6, 6, 7)]
+
+
 def test_stream_reports_observed_counts(spark, scratch):
     raw = topic(spark, [("k", "a"), (None, "b"), ("k", None), (None, None)])
     src = f"{scratch}/in"
