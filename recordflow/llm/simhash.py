@@ -67,6 +67,9 @@ def within_radius(queries: DataFrame, all_prints: DataFrame, radius: int = 4) ->
     at least two blocks of such a pair agree. There is one table for each choice of two blocks,
     keyed by their bits, and a join on table and key meets every pair; no pair is missed. Columns:
     ``high``, ``low`` of the query, ``other``.
+
+    Spark judges the size of a side before its rows are copied to the tables. So the join is told to
+    sort and merge: broadcast, all copies would have to fit into the driver's memory.
     """
     per_half = -(-(radius + 2) // 2)
     width = 64 // per_half
@@ -81,7 +84,7 @@ def within_radius(queries: DataFrame, all_prints: DataFrame, radius: int = 4) ->
     left = queries.select(F.struct("high", "low").alias("query"), F.explode(tables).alias("key"))
     right = all_prints.select(F.struct("high", "low").alias("other"), F.explode(tables).alias("key"))
     near = (left["key"] == right["key"]) & (distance(F.col("query"), F.col("other")).between(1, radius))
-    return left.join(right, near).select("query.high", "query.low", "other").distinct()
+    return left.join(right.hint("merge"), near).select("query.high", "query.low", "other").distinct()
 
 
 def named_documents(docs: DataFrame) -> DataFrame:
