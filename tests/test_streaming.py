@@ -203,6 +203,23 @@ def test_join_stream_state_is_bounded(spark, scratch, hot):
     assert bag(got.select("key", "value")) == bag(want)
 
 
+def test_join_state_has_no_more_parts_than_cores(spark, scratch):
+    for side in ("left", "right"):
+        write_segments(topic(spark, [("x", f"k:{side}", 0)], side), f"{scratch}/{side}", 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        for given, parts in ((None, max(8, spark.sparkContext.defaultParallelism)), (3, 3)):
+            run = f"{scratch}/run{given}"
+            q = out.run_to_end(jobs.start_join(_source(spark, f"{scratch}/left"), _source(spark, f"{scratch}/right"),
+                                               run, run + "/_ck", partitions=given))
+            assert {op.numShufflePartitions for p in q.recentProgress for op in p.stateOperators} == {parts}
+            assert out.read_output(spark, run, jobs.PAIRS, jobs.PAIR_SCHEMA).count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_ingestion_time_pairs_records_read_together(spark, scratch):
     left = topic(spark, [("x", "k:L", 0)])
     right = topic(spark, [("x", "k:R", 10 * 3600 * 1000)])
