@@ -34,6 +34,9 @@ TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 # Input of one streaming micro-batch, so that a long backlog is worked off in steps.
 MAX_BATCH_BYTES = 256 << 30
 
+# Records that are worth a file, and so a task, of their own in a replay.
+ROWS_PER_FILE = 10_000
+
 # Table names of the topic dumps a data folder holds: five text topics and one
 # integer-keyed word topic.
 TEXT_TOPIC_TABLES = ("relay_topic", "text_topic", "left_topic", "right_topic", "person_topic")
@@ -109,17 +112,17 @@ def write_segments(raw: DataFrame, path: str, segments: int) -> int:
     """Lay a topic dump out as ``segments`` groups of files in read order, for replay as a stream.
 
     Segment ``k`` holds the ``k``-th slice of every partition's offset range. Returns the number of
-    files of a segment, which grows with the topic: a file stream that takes as many files per
+    files of a segment, which grows with the topic until every core has one: a file stream that takes as many files per
     micro-batch reads one segment at a time, each partition in offset order, the way a consumer
     reads a topic. Segments are written one after another, so their file times follow the same
     order; the sliced table is cached (spilling to disk) so the source is read once for all.
     """
-    files = max(1, raw.rdd.getNumPartitions() // segments)
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    files = max(1, raw.rdd.getNumPartitions() // segments, min(cores, raw.count() // (segments * ROWS_PER_FILE)))
     bounds = raw.groupBy("topic", "partition").agg(
         F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
-    # One row per topic partition; adaptive execution broadcasts it once its
-    # measured size is below the broadcast threshold.
-    sliced = raw.join(bounds, ["topic", "partition"]).withColumn(
+    # One row per topic partition, so it is broadcast and the records stay where they are read.
+    sliced = raw.join(F.broadcast(bounds), ["topic", "partition"]).withColumn(
         "_segment",
         F.floor((F.col("offset") - F.col("_first")) * F.lit(segments)
                 / (F.col("_end") - F.col("_first"))).cast("int"),

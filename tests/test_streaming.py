@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.plans import person as person_plan
 from recordflow.plans import relay as relay_plan
 from recordflow.plans import words as words_plan
-from recordflow.sources.topics import read_topic_stream, write_segments
+from recordflow.sources.topics import TOPIC_SCHEMA, read_topic_stream, write_segments
 from recordflow.streaming import jobs
 from recordflow.streaming import outputs as out
 from tests.helpers import T0, bag, topic
@@ -326,6 +326,18 @@ def test_segments_keep_every_row_in_offset_order(spark, data_dir, scratch):
         assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
 
 
+def test_segments_of_a_large_topic_have_files_for_several_tasks(spark, scratch):
+    n = 60_000
+    raw = spark.range(0, n, 1, 1).select(
+        F.lit(b"k").alias("key"), F.lit(b"v").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_millis("id").alias("timestamp"), F.lit(0).alias("timestampType"),
+        F.lit(None).cast(TOPIC_SCHEMA["headers"].dataType).alias("headers"))
+    assert write_segments(raw, f"{scratch}/seg", 2) == 3
+    files = spark.read.parquet(f"{scratch}/seg").groupBy(F.input_file_name()).agg(
+        F.count("*").alias("n"), F.min(F.col("offset") >= n // 2).alias("late"), F.max(F.col("offset") >= n // 2).alias("l"))
+    assert sorted((r.n, r.late, r.l) for r in files.collect()) == [(10_000, False, False)] * 3 + [(10_000, True, True)] * 3
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_stream_over_a_table_of_part_files(spark, scratch, parts):
     raw = topic(spark, [("k", f"v{i}") for i in range(9)])
