@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.plans import person as person_plan
 from recordflow.plans import relay as relay_plan
 from recordflow.plans import words as words_plan
-from recordflow.sources.topics import TOPIC_SCHEMA, read_topic_stream, write_segments
+from recordflow.sources.topics import TOPIC_SCHEMA, read_topic_stream, write_arrivals, write_segments
 from recordflow.streaming import jobs
 from recordflow.streaming import outputs as out
 from tests.helpers import T0, bag, topic
@@ -185,6 +185,40 @@ def test_late_tracker_names_the_rows_spark_drops(spark, scratch):
         assert bag(pairs) == bag([("k:L-k:R0", False), ("k:L-k:R", True)])
 
 
+def test_replay_by_arrival_drops_what_is_late_after_the_last_span(spark, scratch):
+    hour = 3_600_000
+    # The left has nothing in the third hour; k:R is from the first hour and arrives in the second.
+    sides = {"left": [("x", "k:L", 1000), ("x", "a:L", hour - 1), ("x", "b:L", hour), ("x", "d:L", 3 * hour)],
+             "right": [("x", "a:R", hour - 1), ("x", "b:R", hour), ("x", "k:R", 2000), ("x", "c:R", 2 * hour), ("x", "d:R", 3 * hour)]}
+    topics = {f"{scratch}/{side}": topic(spark, records, side) for side, records in sides.items()}
+    assert write_arrivals(topics, 3600) == dict.fromkeys(topics, 1)
+    run = f"{scratch}/run"
+    with jobs.late_after_last_batch(spark):
+        query = jobs.start_join(*(_source(spark, path) for path in topics), run, run + "/_ck")
+    joined = out.run_to_end(query)
+    assert [int(p.numInputRows) // 2 for p in joined.recentProgress][:4] == [3, 3, 1, 2]
+    assert out.progress_report(joined)["rows_dropped_by_watermark"] == 1
+    late = out.read_output(spark, run, jobs.LATE, jobs.LATE_SCHEMA)
+    assert [(r.side, r.value) for r in late.collect()] == [("right", "k:R")]
+    jobs.repair_join(*topics.values(), run)
+    assert bag(jobs.read_repaired_pairs(spark, run).select("value", "repaired")) == bag(
+        [("a:L-a:R", False), ("b:L-b:R", False), ("d:L-d:R", False), ("k:L-k:R", True)])
+
+
+def test_spans_without_records_have_as_many_files(spark, scratch):
+    n = 30_000
+    ids = spark.range(0, n, 1, 1)
+    raw = ids.select(
+        F.lit(b"k").alias("key"), F.lit(b"v").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds(F.when(F.col("id") < n - 1, 0).otherwise(3600)).alias("timestamp"),
+        F.lit(0).alias("timestampType"), F.lit(None).cast(TOPIC_SCHEMA["headers"].dataType).alias("headers"))
+    files = write_arrivals({f"{scratch}/in": raw}, 3600)[f"{scratch}/in"]
+    assert files == 2
+    batches = read_topic_stream(spark, f"{scratch}/in", max_files_per_trigger=files)
+    query = out.run_to_end(batches.writeStream.format("noop").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    assert [int(p.numInputRows) for p in query.recentProgress if p.numInputRows] == [n - 1, 1]
+
+
 @pytest.mark.parametrize("hot", [(), ("k1", "k2")])
 def test_join_stream_state_is_bounded(spark, scratch, hot):
     """Join state stays near the records of the last 2W + W, not the whole input; salting keeps the pairs."""
