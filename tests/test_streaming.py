@@ -254,6 +254,24 @@ def test_join_state_has_no_more_parts_than_cores(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_join_keeps_no_expired_records_in_memory(spark, scratch):
+    """Four micro-batches an hour apart; with the state before the newest as well, memory is 2.9 times the newest's size."""
+    for batch in range(4):
+        for side in ("left", "right"):
+            _write_step(spark, scratch, side, [("x", f"k{i}:{side}", batch * 3_600_000 + i) for i in range(2000)])
+    run, store = f"{scratch}/run", "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        q = out.run_to_end(jobs.start_join(_source(spark, f"{scratch}/left"), _source(spark, f"{scratch}/right"),
+                                           run, run + "/_ck"))
+    finally:
+        spark.conf.set(store, before)
+    state = next(p for p in q.recentProgress if p.batchId == 3).stateOperators[0]
+    assert state.memoryUsedBytes < 2.4 * int(state.customMetrics["stateOnCurrentVersionSizeBytes"])
+    assert out.read_output(spark, run, jobs.PAIRS, jobs.PAIR_SCHEMA).count() == 8000
+
+
 def test_ingestion_time_pairs_records_read_together(spark, scratch):
     left = topic(spark, [("x", "k:L", 0)])
     right = topic(spark, [("x", "k:R", 10 * 3600 * 1000)])
